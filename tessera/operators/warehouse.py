@@ -99,3 +99,30 @@ def materialize(df: DataFrame, name: str, path: str | None = None, partition_by:
         df.sparkSession.read.parquet(path).select(*df.columns)
     out.createOrReplaceTempView(name)
     return out
+
+
+def snapshot_scd2(history: DataFrame | None, current: DataFrame, key: str, updated_at: str, run_ts: Column,
+                  valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """One snapshot run over a full extract: history rows with ``[valid_from, valid_to)``, open rows null-ended.
+
+    A key without an open row opens one at its ``updated_at``; a later ``updated_at`` closes the
+    open row at that time and opens a new one; a key missing from the extract has its open row
+    closed at ``run_ts``. Changes without a later ``updated_at`` are not recorded. Closed rows are
+    carried over unchanged, so the result replaces the stored history.
+    """
+    cols = current.columns
+    null_ts = F.lit(None).cast("timestamp_ntz")
+    if history is None:
+        return current.withColumn(valid_from, F.col(updated_at)).withColumn(valid_to, null_ts)
+    closed = history.filter(F.col(valid_to).isNotNull())
+    open_rows = history.filter(F.col(valid_to).isNull())
+    seen = current.select(F.col(key).alias("_k"), F.col(updated_at).alias("_new_ts"))
+    kept = open_rows.join(seen, open_rows[key] == seen["_k"], "left")
+    close_at = (F.when(F.col("_k").isNull(), run_ts)
+                 .when(F.col("_new_ts") > F.col(updated_at), F.col("_new_ts")).otherwise(null_ts))
+    kept = kept.withColumn(valid_to, close_at).select(*cols, valid_from, valid_to)
+    open_ts = open_rows.select(F.col(key).alias("_k"), F.col(updated_at).alias("_open_ts"))
+    opened = (current.join(open_ts, current[key] == open_ts["_k"], "left")
+                     .filter(F.col("_k").isNull() | (F.col(updated_at) > F.col("_open_ts")))
+                     .select(*cols).withColumn(valid_from, F.col(updated_at)).withColumn(valid_to, null_ts))
+    return closed.select(*cols, valid_from, valid_to).unionByName(kept).unionByName(opened)
