@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 END_OF_TIME = "2199-12-31 00:00:00"
 
 
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zoneless timestamp."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,22 +30,22 @@ def end_of_time() -> Column:
 
 def epoch_seconds(c: str | Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a zoneless timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, _col(c))
+    return F.timestamp_diff("SECOND", epoch_ntz(), _col(c))
 
 
 def from_epoch_seconds(c: str | Column) -> Column:
     """The zoneless timestamp that many seconds after 1970-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", _col(c), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(c), epoch_ntz())
 
 
 def ntz_to_instant(c: str | Column) -> Column:
     """A zoneless timestamp read as UTC wall time, as an instant (``timestamp``), whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", EPOCH_NTZ, _col(c)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(c)))
 
 
 def instant_to_ntz(c: str | Column) -> Column:
     """An instant as its UTC wall time (``timestamp_ntz``), whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch_ntz())
 
 
 def time_parts(ts: str | Column) -> dict[str, Column]:

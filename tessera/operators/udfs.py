@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def case_by_length(names: pd.Series) -> pd.Series:
     """Upper case for text longer than 10 characters (spaces count), lower case otherwise; null stays null."""
     long = names.str.len() > 10
@@ -24,13 +25,13 @@ def register_sql_function(spark: SparkSession, name: str, fn) -> None:
     spark.udf.register(name, fn)
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def has_long_abbreviation(text: pd.Series) -> pd.Series:
     """True when the text holds '(' + five or more ASCII letters + ')'; null text is false."""
     return text.str.contains(r"\([A-Za-z]{5,}\)", regex=True, na=False)
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def page_count(comments: pd.Series) -> pd.Series:
     """The number in the first 'N pages' of the text, else 0 (null text gives 0)."""
     found = comments.str.extract(r"([0-9]+) pages", expand=False)
