@@ -26,8 +26,14 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict[str, Column], s
     """
     out = df.withColumns(partitions)
     keys = list(partitions)
-    out = out.repartition(*keys).sortWithinPartitions(*keys, *sort_by)
-    writer = out.write.mode(mode).partitionBy(*keys)
+    # An explicit count keeps adaptive execution from coalescing the writers into a few tasks,
+    # which would then create every partition's file one after another.
+    spark = df.sparkSession
+    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    out = out.repartition(writers, *keys).sortWithinPartitions(*keys, *sort_by)
+    # Task commits move their files into place directly, so job commit does not rename every file
+    # of a many-partition table one by one.
+    writer = out.write.mode(mode).partitionBy(*keys).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
