@@ -53,7 +53,7 @@ def register_table(spark: SparkSession, path: str, schema: str, partition_cols:
                    name: str | None = None) -> str:
     """Registers a partitioned Parquet location as a catalog table and recovers every partition on storage."""
     name = name or f"t_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) "
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) "
               f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     return name
