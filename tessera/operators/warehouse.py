@@ -91,12 +91,17 @@ def materialize(df: DataFrame, name: str, path: str | None = None, partition_by:
     if path is None:
         df.createOrReplaceTempView(name)
         return df
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Cluster rows by partition value with an explicit writer count, so each partition folder
+        # gets few files and adaptive execution does not merge the writers into one task.
+        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        writer = df.repartition(writers, *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
-    out = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    out = spark.read.schema(df.schema).parquet(path) if not partition_by else \
+        spark.read.parquet(path).select(*df.columns)
     out.createOrReplaceTempView(name)
     return out
 

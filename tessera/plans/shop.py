@@ -353,3 +353,21 @@ JOIN dim_p p ON p.product_id = b.product_id AND p.valid_to = TIMESTAMP '2199-12-
 JOIN dim_u u ON u.user_id = b.user_id AND u.valid_to = TIMESTAMP '2199-12-31 00:00:00'
 WHERE b.product_id IS NOT NULL AND b.quantity IS NOT NULL
 """
+
+ORDER_NESTED_FACT_SQL = f"""
+WITH {_PRODUCT_DIM_CTE}, {_USER_DIM_CTE}, {_LINES_CTE},
+l AS (SELECT b.order_id, b.user_id, b.created_at, b.product_id, b.quantity, p.product_key, p.name, p.price, p.category,
+             u.user_key, u.first_name, u.last_name, u.email, u.residence, u.latitude, u.longitude
+      FROM basket b
+      JOIN dim_p p ON p.product_id = b.product_id AND p.valid_from <= b.created_at AND b.created_at < p.valid_to
+      JOIN dim_u u ON u.user_id = b.user_id AND u.valid_from <= b.created_at AND b.created_at < u.valid_to
+      WHERE b.product_id IS NOT NULL AND b.quantity IS NOT NULL)
+SELECT order_id, user_id,
+       {{'user_key': any_value(user_key), 'first_name': any_value(first_name), 'last_name': any_value(last_name),
+        'email': any_value(email), 'residence': any_value(residence), 'latitude': any_value(latitude),
+        'longitude': any_value(longitude)}} AS user,
+       list({{'product_key': product_key, 'product_id': product_id, 'name': name, 'price': price, 'category': category,
+             'quantity': quantity}} ORDER BY product_id, quantity, product_key, name, price, category) AS products,
+       created_at, CAST(created_at AS DATE) AS order_date
+FROM l GROUP BY order_id, user_id, created_at
+"""
