@@ -78,3 +78,13 @@ def month_index(c: str | Column) -> Column:
     """Months since January 1970 of a date or timestamp (for gap filling by calendar month)."""
     t = _col(c)
     return (F.year(t) - 1970) * 12 + F.month(t) - 1
+
+
+def convert_timestamp(c: str | Column, in_pattern: str, out_pattern: str | None = None,
+                      zone: str | None = None) -> Column:
+    """Parses text with ``in_pattern`` (e.g. ``M/d/yyyy H:m``); optionally reads it as wall time in
+    ``zone`` and converts to UTC; optionally formats the result with ``out_pattern``."""
+    ts = F.try_to_timestamp(_col(c), F.lit(in_pattern)).cast("timestamp_ntz")
+    if zone:
+        ts = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+    return F.date_format(ts, out_pattern) if out_pattern else ts

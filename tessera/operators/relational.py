@@ -8,10 +8,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.joins import bounded_broadcast
+from tessera.operators.windows import dense_row_ids
+
+# Samples up to this size are a top-k; larger ones use a distributed numbering.
+TOP_K_SAMPLE_LIMIT = 100_000
+
 
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Selects the source columns in ``mapping`` under their new names."""
@@ -123,3 +129,68 @@ def discover_json_keys(df: DataFrame, col: str) -> DataFrame:
 def extract_nested(df: DataFrame, paths: dict[str, Column]) -> DataFrame:
     """Adds map entries, JSON paths or split-string parts as columns."""
     return df.withColumns(paths)
+
+
+def conform_schema(df: DataFrame, types: dict[str, str], formats: dict[str, str] | None = None) -> DataFrame:
+    """Copies a table into declared types: ``try_cast`` per column, or a datetime pattern for the
+    columns in ``formats`` (values that do not convert become null)."""
+    formats = formats or {}
+    cols = []
+    for c in df.columns:
+        if c in formats:
+            cols.append(F.try_to_timestamp(F.col(c), F.lit(formats[c])).cast(types.get(c, "timestamp")).alias(c))
+        elif c in types:
+            cols.append(F.col(c).try_cast(types[c]).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def normalize_nested(df: DataFrame, levels: dict[str, tuple[Sequence[str], str]]) -> dict[str, DataFrame]:
+    """Splits nested records into one table per level.
+
+    ``levels`` maps a table name to (parent key columns to carry, array-of-struct column); each
+    table holds the carried keys and one row per array element (``inline``).
+    """
+    return {name: df.select(*keys, F.inline(F.col(array_col))) for name, (keys, array_col) in levels.items()}
+
+
+def sample_rows(df: DataFrame, key: str, n: int | None = None, fraction: float | None = None, seed: int = 0,
+                total: int | None = None) -> DataFrame:
+    """Exact-size sample without replacement, repeatable for a seed.
+
+    Rows are ranked by a seeded hash of the key; ``n`` keeps the first ``n`` and ``fraction`` keeps
+    ``floor(count * fraction)`` rows. Small samples are a top-k; large ones number the rows in
+    hash order across partitions and keep the first ``n``, so no single task holds the sample.
+    """
+    score = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
+    if n is None:
+        count = total if total is not None else df.count()
+        n = int(count * (fraction or 0.0))
+    if n <= TOP_K_SAMPLE_LIMIT:
+        return df.orderBy(score, F.col(key)).limit(n)
+    numbered = dense_row_ids(df.withColumn("_score", score), [F.col("_score"), F.col(key)], id_col="_pos")
+    return numbered.filter(F.col("_pos") <= n).drop("_score", "_pos")
+
+
+def weighted_assign(df: DataFrame, key: str, choices: DataFrame, choice_key: str, weight: str,
+                    seed: int = 0) -> DataFrame:
+    """Gives every row one choice drawn in proportion to ``weight``.
+
+    The choices' cumulative weights cut ``[0, 1)`` into ranges; each row draws a repeatable
+    uniform number from a seeded hash of its key and takes the range holding it. The choice table
+    is a lookup list, broadcast only when its size is within the checked bound.
+    """
+    w = Window.orderBy(choice_key).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(weight).over(Window.partitionBy(F.lit(1)))
+    ranges = (choices.filter(F.col(weight) > 0)
+              .select(choice_key, (F.sum(weight).over(w) - F.col(weight)).alias("_lo"), F.sum(weight).over(w).alias("_hi"),
+                      total.alias("_total"))
+              .select(choice_key, (F.col("_lo") / F.col("_total")).alias("_lo"),
+                      (F.col("_hi") / F.col("_total")).alias("_hi")))
+    draw = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))), 1, 12), 16, 10)
+             .cast("double") / float(16 ** 12))
+    rows = df.withColumn("_u", draw)
+    r = bounded_broadcast(ranges)
+    out = rows.join(r, (rows["_u"] >= r["_lo"]) & (rows["_u"] < r["_hi"]), "left")
+    return out.drop("_u", "_lo", "_hi")

@@ -58,15 +58,29 @@ def build_index(df: DataFrame, id_col: str, text_fields: Sequence[str]) -> Searc
 
 
 def store_index(index: SearchIndex, path: str) -> SearchIndex:
-    """Writes the index tables under ``path`` and returns the index read back from storage."""
+    """Writes the index tables under ``path`` and returns the index read back from storage.
+
+    The field statistics are written last, so their presence marks a complete index.
+    """
     (index.postings.repartition("field").sortWithinPartitions("field", "term", index.id_col)
-          .write.partitionBy("field").parquet(f"{path}/postings"))
-    index.docs.write.partitionBy("field").parquet(f"{path}/docs")
-    index.fields.write.parquet(f"{path}/fields")
-    index.terms.write.partitionBy("field").parquet(f"{path}/terms")
+          .write.mode("overwrite").partitionBy("field").parquet(f"{path}/postings"))
+    index.docs.write.mode("overwrite").partitionBy("field").parquet(f"{path}/docs")
+    index.terms.write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms")
+    index.fields.write.mode("overwrite").parquet(f"{path}/fields")
     return open_index(index.postings.sparkSession, path, index.id_col)
 
 
+def try_open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex | None:
+    """The complete index stored at ``path``, or None when there is none."""
+    try:
+        spark.read.parquet(f"{path}/fields").schema
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    return open_index(spark, path, id_col)
+
+
 def open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex:
     return SearchIndex(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/docs"),
                        spark.read.parquet(f"{path}/fields"), spark.read.parquet(f"{path}/terms"), id_col)

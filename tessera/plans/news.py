@@ -16,8 +16,9 @@ from tessera.operators.search import (
     rank_hits,
     significant_terms,
     store_index,
+    try_open_index,
 )
-from tessera.session import fresh_path
+from tessera.session import input_fingerprint, storage_root
 
 TEXT_FIELDS = ["headline", "short_description"]
 ID = "article_id"
@@ -29,8 +30,16 @@ def read_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def news_index(spark: SparkSession, base_dir: str) -> SearchIndex:
-    """Builds and stores the index of the articles, then opens it from storage."""
-    return store_index(build_index(read_articles(spark, base_dir), ID, TEXT_FIELDS), fresh_path(spark, "news_index"))
+    """The stored index of the articles, built once per version of the input and then reused.
+
+    The index location is keyed by the input file's path, size and modification time, so every
+    search over unchanged articles opens the stored postings instead of rebuilding them.
+    """
+    path = f"{storage_root(spark)}/tessera/news_index-{input_fingerprint(spark, f'{base_dir}/news_articles.parquet')}"
+    stored = try_open_index(spark, path, ID)
+    if stored is not None:
+        return stored
+    return store_index(build_index(read_articles(spark, base_dir), ID, TEXT_FIELDS), path)
 
 
 def news_postings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ fresh sub-folder, so concurrent or repeated runs never overwrite each other's fi
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,6 +62,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short key for the current version of an input: its files' paths, sizes and modification times.
+
+    Only file metadata is read (the ``binaryFile`` source skips contents that are not selected).
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    parts = sorted(f"{r.path}:{r.length}:{r.modificationTime}" for r in files.collect())
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint under the shared folder; survives executor loss, unlike a local one."""
     storage_root(df.sparkSession)

@@ -171,3 +171,31 @@ def test_key_range_predicates_cover_every_key():
     assert preds[0].endswith('OR "k" IS NULL') and '"k" <= 10' in preds[-1]
     many = key_range_predicates("k", 5, 6, 9)
     assert len(many) == 9
+
+
+def test_inventory_helpers(spark):
+    from tessera.functions.time import convert_timestamp
+    from tessera.operators.aggregations import bucket_metrics, collect_by, distinct_rows
+    from tessera.operators.relational import conform_schema, normalize_nested, sample_rows, weighted_assign
+
+    raw = spark.createDataFrame([("1", "3/7/2011 8:5"), ("x", "bad")], "q string, d string")
+    typed = conform_schema(raw, {"q": "bigint", "d": "timestamp_ntz"}, {"d": "M/d/yyyy H:m"}).collect()
+    assert typed[0].q == 1 and typed[0].d == T(2011, 3, 7, 8, 5) and typed[1].q is None and typed[1].d is None
+    conv = raw.select(convert_timestamp("d", "M/d/yyyy H:m", "yyyy-MM-dd HH:mm").alias("t")).collect()
+    assert conv[0].t == "2011-03-07 08:05"
+    df = spark.createDataFrame([(1, 3), (1, 1), (2, 5), (2, 5)], "k int, v int")
+    assert sorted((r.k, list(r["values"])) for r in collect_by(df, ["k"], "v").collect()) == [(1, [1, 3]), (2, [5, 5])]
+    assert distinct_rows(df).count() == 3
+    metrics = bucket_metrics(df, F.col("k"), {"total": F.sum("v")}, [F.col("total").desc()]).collect()
+    assert [(r.bucket, r.total) for r in metrics] == [(2, 10), (1, 4)]
+    nested = spark.createDataFrame([(1, [(10, "a"), (11, "b")])], "order_id int, items array<struct<line:int, sku:string>>")
+    tables = normalize_nested(nested, {"lines": (["order_id"], "items")})
+    assert sorted(tuple(r) for r in tables["lines"].collect()) == [(1, 10, "a"), (1, 11, "b")]
+    users = spark.range(0, 2000).withColumnRenamed("id", "user_id")
+    s1 = sample_rows(users, "user_id", fraction=0.1, seed=3)
+    assert s1.count() == 200 and s1.distinct().count() == 200
+    assert sorted(r.user_id for r in s1.collect()) == sorted(r.user_id for r in sample_rows(users, "user_id", n=200, seed=3).collect())
+    choices = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("z", 0.0)], "c string, w double")
+    assigned = weighted_assign(users, "user_id", choices, "c", "w", seed=1).groupBy("c").count().collect()
+    shares = {r.c: r["count"] / 2000 for r in assigned}
+    assert set(shares) == {"a", "b"} and abs(shares["b"] - 0.75) < 0.05
