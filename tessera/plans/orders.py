@@ -90,19 +90,21 @@ def partition_profile(spark: SparkSession, base_dir: str, partitions: int | None
 def key_range_requests(spark: SparkSession, lo: int, hi: int, ranges: int) -> DataFrame:
     """``ranges`` requests of width ceil((hi - lo + 1) / ranges) over ``[lo, hi]``; the last also holds ``hi``."""
     width = -(-(hi - lo + 1) // ranges)
-    rows = [(i, lo + (i - 1) * width, lo + i * width, i == ranges) for i in range(1, ranges + 1)]
-    return spark.createDataFrame(rows, "range_no int, lo bigint, hi bigint, last boolean")
+    rows = [(i, lo + (i - 1) * width, hi if i == ranges else lo + i * width) for i in range(1, ranges + 1)]
+    return spark.createDataFrame(rows, "range_no int, lo bigint, hi bigint")
 
 
-def expand_requests(requests: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def expand_requests(requests: DataFrame, source: DataFrame, key: str, lo: int, width: int, ranges: int) -> DataFrame:
     """Table function: each request ``[lo, hi)`` (the last ``[lo, hi]``) yields the source rows it covers.
 
-    Requests are few and bounded, so they are broadcast and matched with a range condition while
-    the source stays spread over its partitions.
+    A source row's request number follows from its key arithmetically, so the expansion is an
+    equi-join on that number with the (few, broadcast) requests, and the source stays spread over
+    its partitions.
     """
-    k = source[key]
-    cond = (k >= requests["lo"]) & ((k < requests["hi"]) | (requests["last"] & (k <= requests["hi"])))
-    return source.join(bounded_broadcast(requests), cond, "inner")
+    number = F.least(F.floor((F.col(key) - F.lit(lo)) / F.lit(width)) + 1, F.lit(ranges)).cast("int")
+    keyed = source.filter(F.col(key) >= lo).withColumn("range_no", number)
+    out = keyed.join(bounded_broadcast(requests), "range_no")
+    return out.filter((F.col(key) >= F.col("lo")) & (F.col(key) <= F.col("hi")))
 
 
 def order_key_range_expansion(spark: SparkSession, base_dir: str, ranges: int = 9) -> DataFrame:
@@ -111,8 +113,9 @@ def order_key_range_expansion(spark: SparkSession, base_dir: str, ranges: int =
     lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
     if lo is None:
         return orders.select(F.lit(None).cast("int").alias("range_no"), "order_id", "user_id", "created_at").limit(0)
-    requests = key_range_requests(spark, lo, hi, ranges).repartition(ranges)
-    out = expand_requests(requests, orders, "order_id")
+    width = -(-(hi - lo + 1) // ranges)
+    requests = key_range_requests(spark, lo, hi, ranges)
+    out = expand_requests(requests, orders, "order_id", lo, width, ranges)
     return out.select("range_no", "order_id", "user_id", "created_at")
 
 
