@@ -194,3 +194,12 @@ def weighted_assign(df: DataFrame, key: str, choices: DataFrame, choice_key: str
     r = bounded_broadcast(ranges)
     out = rows.join(r, (rows["_u"] >= r["_lo"]) & (rows["_u"] < r["_hi"]), "left")
     return out.drop("_u", "_lo", "_hi")
+
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per key for tables whose rows sharing a key are exact copies.
+
+    A full-row distinct is a hash aggregation that removes copies map-side before the shuffle;
+    keeping the first row per key instead would need a sort aggregation for text columns.
+    """
+    return df.distinct()

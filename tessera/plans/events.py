@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quality import check_order_lifecycle
 from tessera.operators.windows import dense_row_ids
+from tessera.operators.relational import drop_copies
 
 # Event types of the shop's web log under their page names.
 EVENT_RENAMES = {"signup": "department", "view": "product", "click": "cart", "error": "cancel"}
@@ -97,7 +98,7 @@ def event_canonical_uri(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_lifecycle_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose step times contradict their status or are too slow (an empty result passes)."""
-    orders = spark.read.parquet(f"{base_dir}/order_lifecycle.parquet").dropDuplicates(["order_id"])
+    orders = drop_copies(spark.read.parquet(f"{base_dir}/order_lifecycle.parquet"))
     return check_order_lifecycle(orders)
 
 

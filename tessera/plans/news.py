@@ -19,6 +19,7 @@ from tessera.operators.search import (
     try_open_index,
 )
 from tessera.session import input_fingerprint, storage_root
+from tessera.operators.relational import drop_copies
 
 TEXT_FIELDS = ["headline", "short_description"]
 ID = "article_id"
@@ -26,7 +27,7 @@ ID = "article_id"
 
 def read_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles; rows repeating an ``article_id`` are copies and count once."""
-    return spark.read.parquet(f"{base_dir}/news_articles.parquet").dropDuplicates([ID])
+    return drop_copies(spark.read.parquet(f"{base_dir}/news_articles.parquet"))
 
 
 def news_index(spark: SparkSession, base_dir: str) -> SearchIndex:

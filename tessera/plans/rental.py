@@ -26,6 +26,7 @@ from tessera.operators.quality import (
 )
 from tessera.operators.warehouse import incremental_append, materialize, snapshot_scd2
 from tessera.session import fresh_path
+from tessera.operators.relational import drop_copies
 
 LISTINGS_SCHEMA = ("listing_id bigint, name string, listing_url string, room_type string, minimum_nights int, "
                    "host_id bigint, price string, created_at timestamp_ntz, updated_at timestamp_ntz, "
@@ -43,22 +44,20 @@ SENTIMENTS = ["positive", "neutral", "negative"]
 
 def read_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All extracts; rows repeating (extract_date, listing_id) are copies and count once."""
-    return (spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base_dir}/listings.parquet")
-            .dropDuplicates(["extract_date", "listing_id"]))
+    return drop_copies(spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base_dir}/listings.parquet"))
 
 
 def read_extract(spark: SparkSession, base_dir: str, extract_date: str) -> DataFrame:
     """One extract; the date filter reaches the Parquet scan."""
-    return (spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base_dir}/listings.parquet")
-            .filter(F.col("extract_date") == F.lit(extract_date).cast("date"))
-            .dropDuplicates(["listing_id"]))
+    return drop_copies(spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base_dir}/listings.parquet")
+                       .filter(F.col("extract_date") == F.lit(extract_date).cast("date")))
 
 
 def newest_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The extract with the greatest date (one scalar, then a pushed-down equality filter)."""
     raw = spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base_dir}/listings.parquet")
     newest = raw.agg(F.max("extract_date")).first()[0]
-    return raw.filter(F.col("extract_date") == F.lit(newest)).dropDuplicates(["listing_id"])
+    return drop_copies(raw.filter(F.col("extract_date") == F.lit(newest)))
 
 
 def read_hosts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from tessera.operators.warehouse import (
 )
 from tessera.operators.windows import dense_row_ids
 from tessera.session import fresh_path
+from tessera.operators.relational import drop_copies
 
 ORDERS_SCHEMA = "order_id bigint, user_id bigint, items string, created_at timestamp_ntz"
 PRODUCTS_SCHEMA = ("product_id bigint, name string, description string, price double, category string, "
@@ -46,8 +47,8 @@ USER_TIEBREAK = ["email", "residence", "lat", "lon"]
 # ----------------------------------------------------------------------------- inputs
 
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders with a declared schema; rows repeating an ``order_id`` are copies and count once."""
-    return spark.read.schema(ORDERS_SCHEMA).parquet(f"{base_dir}/shop_orders.parquet").dropDuplicates(["order_id"])
+    """Orders with a declared schema; rows repeating an ``order_id`` are copies of each other and count once."""
+    return drop_copies(spark.read.schema(ORDERS_SCHEMA).parquet(f"{base_dir}/shop_orders.parquet"))
 
 
 def read_products(spark: SparkSession, base_dir: str) -> DataFrame:
