@@ -7,9 +7,10 @@ dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import parse_money
 from tessera.operators.edits import (
     change_log,
     delete_keys,
@@ -209,3 +210,29 @@ WHERE NOT in_p OR NOT in_c OR
 READ_AS_OF_SQL = f"""
 SELECT {_COLS} FROM (SELECT DISTINCT ON (listing_id) * FROM listings WHERE extract_date = DATE '{SECOND}')
 """
+
+
+def listing_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price moves of listings between consecutive extracts, with the parsed old and new prices.
+
+    One row per listing and extract whose price text differs from the listing's price in the
+    previous extract it appeared in; the window per listing holds one row per extract.
+    """
+    listings = read_listings(spark, base_dir).select("listing_id", "extract_date", "price")
+    w = Window.partitionBy("listing_id").orderBy("extract_date")
+    moves = (listings.withColumn("old_price_text", F.lag("price").over(w))
+                     .withColumn("_prev_date", F.lag("extract_date").over(w))
+                     .filter(F.col("_prev_date").isNotNull() & ~F.col("price").eqNullSafe(F.col("old_price_text"))))
+    return moves.select("listing_id", "extract_date", F.col("_prev_date").alias("previous_extract_date"),
+                        parse_money("old_price_text").alias("old_price"), parse_money("price").alias("new_price"))
+
+
+PRICE_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT ON (extract_date, listing_id) listing_id, extract_date, price FROM listings),
+w AS (SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY extract_date) AS old_text,
+             lag(extract_date) OVER (PARTITION BY listing_id ORDER BY extract_date) AS prev_date FROM l)
+SELECT listing_id, extract_date, prev_date,
+       TRY_CAST(replace(replace(old_text, '$', ''), ',', '') AS DECIMAL(10,2)),
+       TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(10,2))
+FROM w WHERE prev_date IS NOT NULL AND price IS DISTINCT FROM old_text
+"""
