@@ -46,6 +46,7 @@ def check_positive(df: DataFrame, col: str) -> DataFrame:
 
 
 def any_null(df: DataFrame) -> Column:
+    """True when any column of the row is null."""
     cond = F.lit(False)
     for c in df.columns:
         cond = cond | F.col(c).isNull()

@@ -85,6 +85,7 @@ def replace_when(df: DataFrame, col: str, cond: Column, value) -> DataFrame:
 
 
 def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Adds or replaces computed columns (arithmetic, modulo, read-time fields)."""
     return df.withColumns(exprs)
 
 
@@ -102,6 +103,7 @@ def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Total order on one or more keys (a range-partitioned sort)."""
     return df.orderBy(*keys)
 
 

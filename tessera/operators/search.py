@@ -82,6 +82,7 @@ def try_open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex |
 
 
 def open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex:
+    """The index tables stored under ``path``."""
     return SearchIndex(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/docs"),
                        spark.read.parquet(f"{path}/fields"), spark.read.parquet(f"{path}/terms"), id_col)
 

@@ -44,4 +44,5 @@ def typed_column_udf(df: DataFrame, column: str, fn, name: str) -> DataFrame:
 
 
 def apply_udf(fn, *cols: str | Column) -> Column:
+    """Applies a UDF to columns given by name or as Columns."""
     return fn(*[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import check_order_lifecycle
-from tessera.operators.windows import dense_row_ids
 from tessera.operators.relational import drop_copies
+from tessera.operators.windows import dense_row_ids
 
 # Event types of the shop's web log under their page names.
 EVENT_RENAMES = {"signup": "department", "view": "product", "click": "cart", "error": "cancel"}
 
 
 def renamed_event_type(c: str | Column = "event_type") -> Column:
+    """The event type under its page name (signup -> department, view -> product, click -> cart,
+    error -> cancel); other values are kept."""
     col = F.col(c) if isinstance(c, str) else c
     out = col
     for old, new in reversed(list(EVENT_RENAMES.items())):
@@ -65,6 +67,7 @@ def label_sessions(events: DataFrame) -> DataFrame:
 
 
 def session_path_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels each user-day session's event path (purchase, cancelled, abandoned cart, views, unexpected)."""
     return label_sessions(spark.read.parquet(f"{base_dir}/events.parquet"))
 
 
@@ -92,6 +95,7 @@ def canonical_uri(events: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def event_canonical_uri(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical page path of every event from its type and the part it concerns."""
     return canonical_uri(spark.read.parquet(f"{base_dir}/events.parquet"),
                          spark.read.parquet(f"{base_dir}/part.parquet"))
 

@@ -25,9 +25,9 @@ from tessera.operators.edits import (
 )
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.windows import latest_per_key
-from tessera.sources.lake import rewrite_partitions
 from tessera.plans.rental import LISTING_COLUMNS, LISTINGS_SCHEMA, read_extract, read_listings
 from tessera.session import fresh_path
+from tessera.sources.lake import rewrite_partitions
 
 FIRST, SECOND, THIRD = "2025-10-01", "2025-11-01", "2025-12-01"
 ALL_COLUMNS = [*LISTING_COLUMNS, "extract_date"]
@@ -121,6 +121,7 @@ def listing_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly extracts as a load log of inserts, updates and deletes."""
     return listing_log(spark, base_dir)
 
 

@@ -18,8 +18,8 @@ from tessera.operators.search import (
     store_index,
     try_open_index,
 )
-from tessera.session import input_fingerprint, storage_root
 from tessera.operators.relational import drop_copies
+from tessera.session import input_fingerprint, storage_root
 
 TEXT_FIELDS = ["headline", "short_description"]
 ID = "article_id"
@@ -54,11 +54,13 @@ def _any(spark, index, field, text, min_match=1):
 
 
 def news_match_any(spark: SparkSession, base_dir: str, text: str = "Museum festival") -> DataFrame:
+    """Articles whose description holds any query term, ranked by BM25."""
     index = news_index(spark, base_dir)
     return rank_hits(_any(spark, index, "short_description", text), ID).select(ID, "score", "rank")
 
 
 def news_match_all(spark: SparkSession, base_dir: str, text: str = "museum festival") -> DataFrame:
+    """Articles whose description holds every query term, ranked by BM25."""
     index = news_index(spark, base_dir)
     n = len(set(query_terms(spark, text)))
     return rank_hits(_any(spark, index, "short_description", text, n), ID).select(ID, "score", "rank")
@@ -66,11 +68,13 @@ def news_match_all(spark: SparkSession, base_dir: str, text: str = "museum festi
 
 def news_match_min_terms(spark: SparkSession, base_dir: str, text: str = "museum festival storm budget",
                          minimum: int = 2) -> DataFrame:
+    """Articles whose description holds at least ``minimum`` query terms, ranked by BM25."""
     index = news_index(spark, base_dir)
     return rank_hits(_any(spark, index, "short_description", text, minimum), ID).select(ID, "score", "rank", "matched")
 
 
 def news_match_phrase(spark: SparkSession, base_dir: str, text: str = "the museum") -> DataFrame:
+    """Articles whose description holds the query words adjacent and in order, ranked by BM25."""
     index = news_index(spark, base_dir)
     hits = match_phrase(index, "short_description", query_terms(spark, text))
     return rank_hits(hits, ID).select(ID, "phrase_count", "score", "rank")

@@ -22,6 +22,7 @@ ABBREVIATION_PATTERN = r"\([A-Za-z]{5,}\)"
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw JSON lines with their line numbers."""
     return spark.read.parquet(f"{base_dir}/paper_lines.parquet").select("line_no", "raw")
 
 

@@ -24,9 +24,9 @@ from tessera.operators.quality import (
     check_unique,
     quality_report,
 )
+from tessera.operators.relational import drop_copies
 from tessera.operators.warehouse import incremental_append, materialize, snapshot_scd2
 from tessera.session import fresh_path
-from tessera.operators.relational import drop_copies
 
 LISTINGS_SCHEMA = ("listing_id bigint, name string, listing_url string, room_type string, minimum_nights int, "
                    "host_id bigint, price string, created_at timestamp_ntz, updated_at timestamp_ntz, "
@@ -61,10 +61,12 @@ def newest_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts with a declared schema."""
     return spark.read.schema(HOSTS_SCHEMA).parquet(f"{base_dir}/hosts.parquet")
 
 
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews with a declared schema."""
     return spark.read.schema(REVIEWS_SCHEMA).parquet(f"{base_dir}/reviews.parquet")
 
 
@@ -136,10 +138,12 @@ def load_review_run(source: DataFrame, target_path: str, run: int, since: str |
 # ----------------------------------------------------------------------------- jobs
 
 def rental_listings_cleansed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed listing dimension from the newest extract."""
     return listings_cleansed(newest_extract(spark, base_dir))
 
 
 def rental_hosts_cleansed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed host dimension (null names become 'Anonymous')."""
     return hosts_cleansed(read_hosts(spark, base_dir))
 
 

@@ -29,9 +29,9 @@ from tessera.operators.warehouse import (
     materialize,
     scd2_dimension,
 )
+from tessera.operators.relational import drop_copies
 from tessera.operators.windows import dense_row_ids
 from tessera.session import fresh_path
-from tessera.operators.relational import drop_copies
 
 ORDERS_SCHEMA = "order_id bigint, user_id bigint, items string, created_at timestamp_ntz"
 PRODUCTS_SCHEMA = ("product_id bigint, name string, description string, price double, category string, "
@@ -52,10 +52,12 @@ def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product change log with a declared schema."""
     return spark.read.schema(PRODUCTS_SCHEMA).parquet(f"{base_dir}/shop_products.parquet")
 
 
 def read_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user change log with a declared schema."""
     return spark.read.schema(USERS_SCHEMA).parquet(f"{base_dir}/shop_users.parquet")
 
 

@@ -62,6 +62,7 @@ def stream_convert_csv(spark: SparkSession, in_dir: str, out_dir: str, contract:
 
 
 def read_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """Conversion status rows of every processed file."""
     try:
         return spark.read.parquet(status_dir).select("file_name", "status", F.col("rows").cast("bigint"), "reason")
     except Exception as exc:

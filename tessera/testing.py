@@ -38,10 +38,12 @@ def _norm(v, digits: int):
 
 
 def spark_rows(df: DataFrame, digits: int = 6) -> list[tuple]:
+    """A DataFrame's rows as comparable tuples (floats rounded, times as text)."""
     return [tuple(_norm(v, digits) for v in row) for row in df.collect()]
 
 
 def duckdb_rows(sql: str, base_dir: str, digits: int = 6) -> list[tuple]:
+    """Rows of ``sql`` run in DuckDB over views of the Parquet tables it names."""
     import duckdb
 
     con = duckdb.connect()
