@@ -100,7 +100,6 @@ def listing_insert_auto_id(spark: SparkSession, base_dir: str) -> DataFrame:
     fresh = latest_per_key(later.join(target.select("listing_id"), "listing_id", "left_anti"), ["listing_id"],
                            [F.col("extract_date").asc()])
     numbered = insert_auto_id(target, fresh, "listing_id", [F.col("extract_date").asc(), F.col("listing_id").asc()])
-    numbered = numbered.cache()
     table = fresh_path(spark, "listings_auto_id")
     target.select(*ALL_COLUMNS).write.parquet(table)
     (numbered.withColumn("listing_id", F.col("new_id")).select(*ALL_COLUMNS)

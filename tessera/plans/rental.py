@@ -211,7 +211,7 @@ def rental_host_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rental_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared and custom data tests of the listing, host and review models; failures per test."""
-    listings = rental_listings_cleansed(spark, base_dir).cache()
+    listings = rental_listings_cleansed(spark, base_dir)
     hosts = rental_hosts_cleansed(spark, base_dir)
     reviews = review_fact(spark, base_dir)
     listing_checks = [
