@@ -54,12 +54,15 @@ def table_is_empty(spark: SparkSession, path: str) -> bool:
 
 
 def incremental_append(new_rows: DataFrame, target_path: str, ts: str, strict: bool = True,
-                       unique_key: Sequence[str] | None = None, extra: dict[str, Column] | None = None) -> int:
+                       unique_key: Sequence[str] | None = None, extra: dict[str, Column] | None = None,
+                       key_determines_ts: bool = False) -> int:
     """Appends to the stored table the rows newer than its high-water mark; returns rows appended.
 
     A missing or empty target is a first load and takes everything. With ``strict`` the mark is
     exclusive (``ts > max``), otherwise inclusive (``ts >= max``) and rows whose ``unique_key`` is
-    already stored are removed. The mark is one scalar, so the filter reaches the scan.
+    already stored are removed. The mark is one scalar, so the filter reaches the scan. When the
+    key is derived from ``ts`` (``key_determines_ts``), only stored rows at or after the mark can
+    share a key with the batch, so the anti join reads just those instead of the whole table.
     """
     spark = new_rows.sparkSession
     batch = new_rows
@@ -69,7 +72,10 @@ def incremental_append(new_rows: DataFrame, target_path: str, ts: str, strict: b
         if mark is not None:
             batch = batch.filter(F.col(ts) > F.lit(mark)) if strict else batch.filter(F.col(ts) >= F.lit(mark))
         if unique_key:
-            batch = batch.join(stored.select(*unique_key), list(unique_key), "left_anti")
+            keys = stored
+            if key_determines_ts and mark is not None:
+                keys = stored.filter(F.col(ts) >= F.lit(mark))
+            batch = batch.join(keys.select(*unique_key), list(unique_key), "left_anti")
     for name, value in (extra or {}).items():
         batch = batch.withColumn(name, value)
     batch = batch.cache()

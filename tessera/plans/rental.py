@@ -131,8 +131,10 @@ def load_review_run(source: DataFrame, target_path: str, run: int, since: str |
     if stored_cols is not None and set(stored_cols) != set(source.columns) | {"run"}:
         raise ValueError(f"schema change: stored {sorted(stored_cols)} vs source {sorted(source.columns)}")
     batch = source if since is None else source.filter(F.col("review_date") < F.lit(since).cast("timestamp_ntz"))
+    # review_id hashes review_date, so only stored reviews dated at or after the mark can collide.
     return incremental_append(batch.select(*REVIEW_FACT_COLUMNS), target_path, "review_date", strict=False,
-                              unique_key=["review_id"], extra={"run": F.lit(run).cast("int")})
+                              unique_key=["review_id"], extra={"run": F.lit(run).cast("int")},
+                              key_determines_ts=True)
 
 
 # ----------------------------------------------------------------------------- jobs
