@@ -249,21 +249,31 @@ def rental_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 listing history from snapshotting the full extracts in date order, hard deletes closed.
 
-    The snapshot table is stored and replaced by a new version once per extract.
+    The snapshot is stored as two tables updated once per extract: closed rows, which never change
+    again and are only appended, and open rows, replaced by a new version each run. A run
+    therefore reads and writes the open rows and the extract, not the whole history.
     """
     listings = read_listings(spark, base_dir)
     dates = [r[0] for r in listings.select("extract_date").distinct().orderBy("extract_date").collect()]
-    history_path = None
-    if not dates:
-        return listings.select(*LISTING_COLUMNS).withColumn("valid_from", F.col("updated_at")).withColumn(
-            "valid_to", F.col("updated_at")).limit(0)
+    closed_path = fresh_path(spark, "scd_listings_closed")
+    open_path = None
+    empty = listings.select(*LISTING_COLUMNS).withColumn("valid_from", F.col("updated_at")).withColumn(
+        "valid_to", F.col("updated_at")).limit(0)
+    empty.write.parquet(closed_path)
     for d in dates:
         current = listings.filter(F.col("extract_date") == F.lit(d)).select(*LISTING_COLUMNS)
-        history = spark.read.parquet(history_path) if history_path else None
-        updated = snapshot_scd2(history, current, "listing_id", "updated_at", ntz(f"{d} 00:00:00"))
-        history_path = fresh_path(spark, "scd_listings")
-        updated.write.parquet(history_path)
-    return spark.read.parquet(history_path)
+        open_rows = spark.read.parquet(open_path) if open_path else None
+        updated = snapshot_scd2(open_rows, current, "listing_id", "updated_at", ntz(f"{d} 00:00:00"))
+        staged = fresh_path(spark, "scd_listings_run")
+        updated.write.parquet(staged)
+        run = spark.read.parquet(staged)
+        run.filter(F.col("valid_to").isNotNull()).write.mode("append").parquet(closed_path)
+        open_path = fresh_path(spark, "scd_listings_open")
+        run.filter(F.col("valid_to").isNull()).write.parquet(open_path)
+    history = spark.read.schema(empty.schema).parquet(closed_path)
+    if open_path:
+        history = history.unionByName(spark.read.schema(empty.schema).parquet(open_path))
+    return history
 
 
 # ----------------------------------------------------------------------------- reference SQL (DuckDB)
