@@ -72,6 +72,17 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write job committed a table at ``path`` (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint under the shared folder; survives executor loss, unlike a local one."""
     storage_root(df.sparkSession)
