@@ -199,3 +199,22 @@ def test_inventory_helpers(spark):
     assigned = weighted_assign(users, "user_id", choices, "c", "w", seed=1).groupBy("c").count().collect()
     shares = {r.c: r["count"] / 2000 for r in assigned}
     assert set(shares) == {"a", "b"} and abs(shares["b"] - 0.75) < 0.05
+
+
+def test_partition_rewrite_leaves_untouched_partitions_alone(spark, scratch):
+    import glob
+    import os
+
+    from tessera.sources.lake import rewrite_partitions
+
+    schema = "k long, n int, kind string"
+    table, staged = f"{scratch}/table", f"{scratch}/staged"
+    spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], schema).write.partitionBy("kind").parquet(table)
+    untouched = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/kind=c/*.parquet")}
+    current = spark.read.schema(schema).parquet(table).filter(F.col("kind").isin("a", "b"))
+    moved = current.withColumn("kind", F.lit("b")).withColumn("n", F.col("n") + 10)
+    moved.write.parquet(staged)
+    rewrite_partitions(spark, table, schema, "kind", spark.read.schema(schema).parquet(staged), ["a", "b"])
+    after = sorted((r.k, r.n, r.kind) for r in spark.read.schema(schema).parquet(table).collect())
+    assert after == [(1, 11, "b"), (2, 12, "b"), (3, 3, "c")]
+    assert {p: os.path.getmtime(p) for p in glob.glob(f"{table}/kind=c/*.parquet")} == untouched
