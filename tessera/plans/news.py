@@ -22,6 +22,8 @@ from tessera.operators.relational import drop_copies
 from tessera.session import input_fingerprint, storage_root
 
 TEXT_FIELDS = ["headline", "short_description"]
+# Layout version of the stored index; a change of layout gets a new location instead of reusing old files.
+INDEX_FORMAT = 1
 ID = "article_id"
 
 
@@ -36,7 +38,8 @@ def news_index(spark: SparkSession, base_dir: str) -> SearchIndex:
     The index location is keyed by the input file's path, size and modification time, so every
     search over unchanged articles opens the stored postings instead of rebuilding them.
     """
-    path = f"{storage_root(spark)}/tessera/news_index-{input_fingerprint(spark, f'{base_dir}/news_articles.parquet')}"
+    key = input_fingerprint(spark, f"{base_dir}/news_articles.parquet")
+    path = f"{storage_root(spark)}/tessera/news_index-v{INDEX_FORMAT}-{key}"
     stored = try_open_index(spark, path, ID)
     if stored is not None:
         return stored
