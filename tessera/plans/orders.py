@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregations import partition_profile as profile_partitions
 from tessera.operators.aggregations import salted_aggregate, with_rank
 from tessera.operators.joins import bounded_broadcast
+from tessera.operators.relational import sample_rows
 from tessera.operators.udfs import case_by_length, register_sql_function
 from tessera.operators.windows import dense_row_ids
 from tessera.plans.shop import _LINES_CTE, basket_elements, current_products, read_orders, read_products, read_users
@@ -23,15 +24,13 @@ def top_users_by_orders(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     return with_rank(top, [F.col("orders").desc(), F.col("user_id").asc()])
 
 
-def sample_keys(df, key: str, n: int, seed: int) -> DataFrame:
+def sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exact-size uniform sample of distinct keys without replacement, repeatable for a seed.
 
-    Every key gets a pseudo-random rank from a seeded hash; the ``n`` smallest are kept
-    (a top-k, so only ``n`` candidates per task travel).
+    Every key gets a pseudo-random rank from a seeded hash; the ``n`` smallest are kept.
     """
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    score = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-    return keys.orderBy(score, F.col(key)).limit(n)
+    return sample_rows(keys, key, n=n, seed=seed)
 
 
 def shop_user_sample(spark: SparkSession, base_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
