@@ -40,21 +40,21 @@ def build_session(master: str = "local[*]", app_name: str = "tessera", shuffle_p
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables: ``spark.checkpoint.dir`` of the session.
 
-    When the setting is absent and Spark runs in local mode (a laptop or a test), a fresh
-    temporary folder is taken and recorded in the session. On a cluster the setting is required.
+    Where it is unset, the folder given to ``SparkContext.setCheckpointDir`` serves. Where neither is
+    set and Spark runs in local mode (a laptop or a test), a fresh temporary folder is taken for the
+    life of the Spark context. On a cluster one of the two is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
