@@ -1,16 +1,17 @@
 """Exact similarity join of documents on the Jaccard similarity of their word n-grams.
 
 Every document is the set of its distinct ``k``-word shingles in one global order: rare shingles
-first, then frequent ones. Two sets of similarity ``t`` or more must share a shingle within the first
-``n - ceil(t * n) + 1`` of each, so only documents that share such a *prefix* shingle are compared.
+first, then frequent ones. Two sets of similarity ``t`` or more must share ``c`` shingles within the first
+``n - ceil(t * n) + c`` of each, so only documents whose *prefixes* share that many are compared; ``c`` is a tenth
+of the smaller set, which few documents reach that merely quote the same passage.
 
 The comparison walks a prefix tree. The sets to compare with one document are laid out as the paths of
 a tree; sets with a common path share the overlap counted along it, and a subtree is left as soon as the
 overlap so far plus the shingles that remain cannot reach the threshold.
 
 Groups of copies are joined without listing their pairs. First each prefix shingle's smallest document is
-compared with the others that hold it. Only where these links leave a shingle's documents in several
-components are the documents outside the largest one compared with the rest.
+paired with the others that hold it. Only where these links leave a shingle's documents in several
+components are the documents outside the largest one paired with the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -33,6 +34,10 @@ COUNTED_AT_ONCE = 1 << 22
 #: Documents compared with one other document in one task.
 BLOCK = 256
 
+#: A shingle whose documents would make more pairs than this is compared in blocks.
+PAIRS_PER_SHINGLE = 4096
+
+_GROUP = ["hub", "probe_part", "part"]
 _SET_SCHEMA = "doc_id bigint, n bigint, s1 bigint, s2 bigint, shingle bigint, seen bigint"
 
 
@@ -79,7 +84,10 @@ def _describe(k: int):
 
 
 def _prefixes(k: int, percent: int, frequent):
-    """``(shingle, doc_id)`` of every document's prefix. Equal sets within a task are listed once."""
+    """``(shingle, doc_id, common)`` of every document's prefix, with the shingles that a similar one must share.
+
+    Equal sets within a task are listed once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         listed: set[int] = set()
@@ -100,9 +108,12 @@ def _prefixes(k: int, percent: int, frequent):
                     order = np.lexsort((value, np.where(known[at] == value, times[at], 0), text))
                     text, value = text[order], value[order]
                 rank = np.arange(len(text)) - np.searchsorted(text, text)
-                first = rank <= (n - (percent * n + 99) // 100)[text]
-                ids = batch["doc_id"].slice(words.first, words.n_texts).take(pa.array(text[first]))
-                yield pa.record_batch([pa.array(value[first].view(np.int64)), ids], names=["shingle", "doc_id"])
+                least = (percent * n + 99) // 100       # overlap with any similar set
+                common = np.minimum(n // 10 + 1, least)
+                text, value = (x[rank < (n - least + common)[text]] for x in (text, value))
+                ids = batch["doc_id"].slice(words.first, words.n_texts).take(pa.array(text))
+                yield pa.record_batch([pa.array(value.view(np.int64)), ids, pa.array(common[text].astype(np.int32))],
+                                      names=["shingle", "doc_id", "common"])
     return run
 
 
@@ -140,49 +151,64 @@ class PrefixTree:
 
 
 def _compare(k: int, percent: int):
-    """Links ``(a, b)`` between each group's probe document and its members; the probe's row comes first."""
+    """Links ``(a, b)`` between each group's probes and its other documents; the probes' rows come first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe_id, probe = None, None
+        group, probes = None, {}
         for batch in batches:
-            leaders, ids = batch["a"].to_numpy(), batch["b"].to_numpy()
+            keys = np.stack([batch[c].to_numpy() for c in _GROUP], axis=1)
+            ids, is_probe = batch["doc_id"].to_numpy(), batch["probe"].to_numpy(zero_copy_only=False)
             found: list[tuple[int, int]] = []
             for words in slices(batch["text"]):
                 text, value = shingles(words, k)
                 bounds = np.searchsorted(text, np.arange(words.n_texts + 1))
-                i = 0
-                while i < words.n_texts:
-                    row = words.first + i
-                    if ids[row] == leaders[row]:
-                        probe_id, probe = ids[row], value[bounds[i]:bounds[i + 1]]
-                        i += 1
-                        continue
-                    j = i
-                    while j < words.n_texts and leaders[words.first + j] == probe_id and ids[words.first + j] != probe_id:
-                        j += 1
-                    if j == i:      # its probe has no text row
-                        i += 1
-                        continue
-                    if len(probe):
-                        tree = PrefixTree([value[bounds[m]:bounds[m + 1]] for m in range(i, j)])
-                        found += [(probe_id, ids[row + m]) for m in tree.similar(probe, percent)]
-                    i = j
+                key, own, role = (x[words.first:words.first + words.n_texts] for x in (keys, ids, is_probe))
+                edge = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1) | (role[1:] != role[:-1]), True])
+                for i, j in zip(edge[:-1], edge[1:]):
+                    sets = [value[bounds[m]:bounds[m + 1]] for m in range(i, j)]
+                    if group is None or (key[i] != group).any():
+                        group, probes = key[i], {}
+                    if role[i]:
+                        probes |= dict(zip(own[i:j], sets))
+                    elif probes:
+                        tree = PrefixTree(sets)
+                        found += [(p, own[i + m]) for p, probe in probes.items() for m in tree.similar(probe, percent) if p != own[i + m]]
             a, b = (np.array([f[c] for f in found], dtype=np.int64) for c in (0, 1))
             yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
     return run
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough.
+def _parts(n: Column) -> Column:
+    """Numbers of the blocks that ``n`` documents are dealt to."""
+    return F.sequence(F.lit(0).cast("bigint"), F.ceil(n / BLOCK) - 1)
 
-    A document with many partners is copied to several blocks of them, so no task gets them all.
-    """
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
-    probes = blocks.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
-    needed = stored(members.select("a", "b", "block").union(probes), "comparisons")
-    texts = keep_ids(docs, "doc_id", needed.select("b"))
-    rows = (needed.join(texts, needed.b == texts.doc_id).select("a", "block", "b", "text")
-                  .repartition("a", "block").sortWithinPartitions("a", "block", F.col("b") != F.col("a")))
+
+def _part(doc_id: str, n: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.ceil(F.col(n) / BLOCK))
+
+
+def _star_groups(pairs: DataFrame) -> DataFrame:
+    """Groups that compare each ``a`` of ``pairs(a, b)`` with its partners, split where these are many."""
+    sizes = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(-1).cast("bigint").alias("probe_part")
+    members = pairs.join(sizes, "a").select(F.col("a").alias("hub"), none, _part("b", "n").alias("part"), F.col("b").alias("doc_id"), F.lit(False).alias("probe"))
+    probes = sizes.select(F.col("a").alias("hub"), none, F.explode(_parts(F.col("n"))).alias("part"), F.col("a").alias("doc_id"), F.lit(True).alias("probe"))
+    return members.union(probes)
+
+
+def _hub_groups(members: DataFrame) -> DataFrame:
+    """Groups that compare the outsiders of each hub with all of ``members(hub, doc_id, outside)``, block by block."""
+    sizes = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if("outside").alias("n_out"))
+    known = members.join(sizes, "hub")
+    rest = known.select("hub", F.explode(_parts(F.col("n_out"))).alias("probe_part"), _part("doc_id", "n").alias("part"), "doc_id", F.lit(False).alias("probe"))
+    probes = known.filter("outside").select("hub", _part("doc_id", "n_out").alias("probe_part"), F.explode(_parts(F.col("n"))).alias("part"), "doc_id", F.lit(True).alias("probe"))
+    return rest.union(probes)
+
+
+def _verified(docs: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` of similar documents within the groups. Each group is small enough for one task."""
+    groups = stored(groups, "comparisons")
+    texts = keep_ids(docs, "doc_id", groups.select("doc_id"))
+    rows = groups.join(texts, "doc_id").repartition(*_GROUP).sortWithinPartitions(*_GROUP, F.desc("probe"))
     return stored(rows.mapInArrow(_compare(k, percent), "a bigint, b bigint"), "similar")
 
 
@@ -210,40 +236,47 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
 
     same = Window.partitionBy("shingle")
     shared = stored(
-        docs.filter("doc_id is not null").mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint")
-            .withColumns({"leader": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-            .filter("leader <> last").drop("last"), "shared-prefixes")
+        docs.filter("doc_id is not null").mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, common int")
+            .withColumns({"leader": F.min(F.struct("doc_id", "common")).over(same), "last": F.max("doc_id").over(same)})
+            .filter("leader.doc_id <> last").drop("last"), "shared-prefixes")
 
     copies = sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
     firsts = stored(sets.filter("n > 0").join(copies, ["n", "s1", "s2"]).select("doc_id", "first").distinct(), "copies")
     equal = firsts.filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
-    def distinct_pairs(pairs: DataFrame) -> DataFrame:
-        """Pairs of different sets, each set under its smallest document."""
+    def close_pairs(pairs: DataFrame) -> DataFrame:
+        """Of ``(a, b, common)`` rows, one per shingle, the pairs that share enough; each set under its smallest document."""
         left = firsts.select(F.col("doc_id").alias("a"), F.col("first").alias("a1"))
         right = firsts.select(F.col("doc_id").alias("b"), F.col("first").alias("b1"))
-        return (pairs.join(left, "a").join(right, "b").select(F.least("a1", "b1").alias("a"), F.greatest("a1", "b1").alias("b"))
+        close = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("common").alias("common")).filter("n >= common")
+        return (close.join(left, "a").join(right, "b").select(F.least("a1", "b1").alias("a"), F.greatest("a1", "b1").alias("b"))
                      .filter("a <> b").distinct())
 
-    tried = stored(distinct_pairs(shared.filter("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-                                        .distinct()), "pairs")
-    links = equal.union(_verified(docs, tried, k, percent))
+    tried = stored(close_pairs(shared.filter("doc_id <> leader.doc_id").select(
+        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.least("common", "leader.common").alias("common"))), "pairs")
+    links = equal.union(_verified(docs, _star_groups(tried), k, percent))
     groups = stored(components(links), "components")
 
     labelled = shared.join(groups, shared.doc_id == groups.node, "left").select(
-        "shingle", "doc_id", "leader", F.coalesce("component", "doc_id").alias("component"))
+        "shingle", "doc_id", "common", F.coalesce("component", "doc_id").alias("component"))
     sizes = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = (sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                                            F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
+    largest = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"),
+                                            F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+                    .select("shingle", F.col("top.component").alias("largest"),
+                            ((F.col("all") - F.col("top.size")) * F.col("all") > PAIRS_PER_SHINGLE).alias("crowded")))
     split = stored(labelled.join(largest, "shingle"), "split-prefixes")
-    outside = split.filter("component <> largest and doc_id <> leader").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    rest = split.filter("doc_id <> leader").select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    more = distinct_pairs(outside.join(rest, "shingle").filter("ca <> cb").select("a", "b").distinct())
-    more = stored(more.join(tried, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        found = _verified(docs, more, k, percent)
-        if not found.isEmpty():
-            groups = stored(components(links.union(found)), "components")
+    outside, rest = (split.filter("not crowded").select("shingle", "largest", F.col("component").alias(f"c{x}"), F.col("doc_id").alias(x),
+                                                        F.col("common").alias(f"common_{x}")) for x in "ab")
+    # Two documents outside the largest component would meet twice; the order of their ids settles it.
+    met = (outside.filter("ca <> largest").join(rest.drop("largest"), "shingle").filter("ca <> cb and (cb = largest or a < b)")
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("common_a", "common_b").alias("common")))
+    more = close_pairs(met).join(tried, ["a", "b"], "left_anti")
+    # Whoever meets at a crowded shingle is compared, so its pairs need no counting.
+    crowds = (split.filter("crowded").join(firsts, "doc_id").groupBy(F.col("largest").alias("hub"), F.col("first").alias("doc_id"))
+                   .agg(F.max(F.col("component") != F.col("largest")).alias("outside")))
+    found = _verified(docs, _star_groups(more).union(_hub_groups(crowds)), k, percent)
+    if not found.isEmpty():
+        groups = stored(components(links.union(found)), "components")
 
     by_set = (firsts.join(groups, firsts.doc_id == groups.node, "left")
                     .select(firsts.doc_id, F.coalesce("component", "first").alias("component_id")))
