@@ -11,13 +11,14 @@ from tessera.llm.storage import stored
 def _towards_smaller(links: DataFrame) -> DataFrame:
     """Each node's larger neighbours are linked to its smallest neighbour (or to itself)."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # A stored table lets adaptive execution split the join where one node has most of the links.
+    least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
     return both.filter("b > a").join(least, "a").select(F.col("m").alias("a"), "b").distinct()
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are linked to the smallest of them."""
-    least = links.groupBy("b").agg(F.min("a").alias("m"))
+    least = stored(links.groupBy("b").agg(F.min("a").alias("m")), "least")
     moved = links.join(least, "b").filter("a <> m").select(F.col("m").alias("a"), F.col("a").alias("b"))
     return moved.union(least.select(F.col("m").alias("a"), "b")).distinct()
 

@@ -2,8 +2,8 @@
 
 Every document is the set of its distinct ``k``-word shingles in one global order: rare shingles
 first, then frequent ones. Two sets of similarity ``t`` or more must share ``c`` shingles within the first
-``n - ceil(t * n) + c`` of each, so only documents whose *prefixes* share that many are compared; ``c`` is a tenth
-of the smaller set, which few documents reach that merely quote the same passage.
+``n - ceil(t * n) + c`` of each, so only documents whose *prefixes* share that many are compared; ``c`` is a
+twentieth of the smaller set, which few documents reach that merely quote the same passage.
 
 The comparison walks a prefix tree. The sets to compare with one document are laid out as the paths of
 a tree; sets with a common path share the overlap counted along it, and a subtree is left as soon as the
@@ -28,7 +28,7 @@ from tessera.llm.storage import keep_ids, stored
 from tessera.llm.wordarrays import mix, shingles, slices
 
 #: Frequent shingles known to every task: those that make up more than this share of all shingles.
-FREQUENT_SHARE = 1 / (1 << 20)
+FREQUENT_SHARE = 1 / (1 << 22)
 #: Shingles counted at once before rare ones are put aside.
 COUNTED_AT_ONCE = 1 << 22
 #: Documents compared with one other document in one task.
@@ -37,6 +37,9 @@ BLOCK = 256
 #: A shingle whose documents would make more pairs than this is compared in blocks.
 PAIRS_PER_SHINGLE = 4096
 
+#: Similar documents share more than one in so many of their shingles within the prefixes.
+SHARED_PART = 20
+
 _GROUP = ["hub", "probe_part", "part"]
 _SET_SCHEMA = "doc_id bigint, n bigint, s1 bigint, s2 bigint, shingle bigint, seen bigint"
 
@@ -84,10 +87,7 @@ def _describe(k: int):
 
 
 def _prefixes(k: int, percent: int, frequent):
-    """``(shingle, doc_id, common)`` of every document's prefix, with the shingles that a similar one must share.
-
-    Equal sets within a task are listed once.
-    """
+    """``(shingle, doc_id, n)`` of every document's prefix, with its set's size. Equal sets in a task are listed once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         listed: set[int] = set()
@@ -109,11 +109,10 @@ def _prefixes(k: int, percent: int, frequent):
                     text, value = text[order], value[order]
                 rank = np.arange(len(text)) - np.searchsorted(text, text)
                 least = (percent * n + 99) // 100       # overlap with any similar set
-                common = np.minimum(n // 10 + 1, least)
-                text, value = (x[rank < (n - least + common)[text]] for x in (text, value))
+                text, value = (x[rank < (n - least + n // SHARED_PART + 1)[text]] for x in (text, value))
                 ids = batch["doc_id"].slice(words.first, words.n_texts).take(pa.array(text))
-                yield pa.record_batch([pa.array(value.view(np.int64)), ids, pa.array(common[text].astype(np.int32))],
-                                      names=["shingle", "doc_id", "common"])
+                yield pa.record_batch([pa.array(value.view(np.int64)), ids, pa.array(n[text].astype(np.int32))],
+                                      names=["shingle", "doc_id", "n"])
     return run
 
 
@@ -177,6 +176,17 @@ def _compare(k: int, percent: int):
     return run
 
 
+def _with_partners(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``prefixes(shingle, doc_id, n)`` without documents that hold too few of its shingles for a partner.
+
+    A similar document has ``percent`` of the shingles at least, and shares a part of these.
+    """
+    smallest = F.ceil(F.col("n") * percent / 100)
+    held = prefixes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held"), F.min("n").alias("n"))
+    enough = stored(held.filter(F.col("held") > F.floor(smallest / SHARED_PART)).select("doc_id"), "partnered")
+    return keep_ids(prefixes, "doc_id", enough)
+
+
 def _parts(n: Column) -> Column:
     """Numbers of the blocks that ``n`` documents are dealt to."""
     return F.sequence(F.lit(0).cast("bigint"), F.ceil(n / BLOCK) - 1)
@@ -235,41 +245,46 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     frequent = spark.sparkContext.broadcast((known[order], often["seen"].to_numpy()[order]))
 
     same = Window.partitionBy("shingle")
-    shared = stored(
-        docs.filter("doc_id is not null").mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, common int")
-            .withColumns({"leader": F.min(F.struct("doc_id", "common")).over(same), "last": F.max("doc_id").over(same)})
-            .filter("leader.doc_id <> last").drop("last"), "shared-prefixes")
 
-    copies = sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
+    def shared_only(prefixes: DataFrame) -> DataFrame:
+        """Shingles held by several documents, with the smallest of these."""
+        return (prefixes.select("shingle", "doc_id", "n")
+                        .withColumns({"leader": F.min(F.struct("doc_id", "n")).over(same), "last": F.max("doc_id").over(same)})
+                        .filter("leader.doc_id <> last").drop("last"))
+
+    listed = docs.filter("doc_id is not null").mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, n int")
+    shared = stored(shared_only(_with_partners(stored(shared_only(listed).drop("leader"), "shared-prefixes"), percent)), "shared-prefixes")
+
+    copies = stored(sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first")), "copies")
     firsts = stored(sets.filter("n > 0").join(copies, ["n", "s1", "s2"]).select("doc_id", "first").distinct(), "copies")
     equal = firsts.filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
     def close_pairs(pairs: DataFrame) -> DataFrame:
-        """Of ``(a, b, common)`` rows, one per shingle, the pairs that share enough; each set under its smallest document."""
+        """Of ``(a, b, n)`` rows, one per shingle and with the smaller set's size, the pairs that share enough; each set under its smallest document."""
         left = firsts.select(F.col("doc_id").alias("a"), F.col("first").alias("a1"))
         right = firsts.select(F.col("doc_id").alias("b"), F.col("first").alias("b1"))
-        close = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("common").alias("common")).filter("n >= common")
+        close = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n")).filter(F.col("shared") > F.floor(F.col("n") / SHARED_PART))
         return (close.join(left, "a").join(right, "b").select(F.least("a1", "b1").alias("a"), F.greatest("a1", "b1").alias("b"))
                      .filter("a <> b").distinct())
 
     tried = stored(close_pairs(shared.filter("doc_id <> leader.doc_id").select(
-        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.least("common", "leader.common").alias("common"))), "pairs")
+        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.least("n", "leader.n").alias("n"))), "pairs")
     links = equal.union(_verified(docs, _star_groups(tried), k, percent))
     groups = stored(components(links), "components")
 
     labelled = shared.join(groups, shared.doc_id == groups.node, "left").select(
-        "shingle", "doc_id", "common", F.coalesce("component", "doc_id").alias("component"))
+        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     sizes = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"),
                                             F.count(F.lit(1)).alias("parts")).filter("parts > 1")
                     .select("shingle", F.col("top.component").alias("largest"),
                             ((F.col("all") - F.col("top.size")) * F.col("all") > PAIRS_PER_SHINGLE).alias("crowded")))
-    split = stored(labelled.join(largest, "shingle"), "split-prefixes")
+    split = stored(_with_partners(stored(labelled.join(largest, "shingle"), "split-prefixes"), percent), "split-prefixes")
     outside, rest = (split.filter("not crowded").select("shingle", "largest", F.col("component").alias(f"c{x}"), F.col("doc_id").alias(x),
-                                                        F.col("common").alias(f"common_{x}")) for x in "ab")
+                                                        F.col("n").alias(f"n_{x}")) for x in "ab")
     # Two documents outside the largest component would meet twice; the order of their ids settles it.
     met = (outside.filter("ca <> largest").join(rest.drop("largest"), "shingle").filter("ca <> cb and (cb = largest or a < b)")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("common_a", "common_b").alias("common")))
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("n_a", "n_b").alias("n")))
     more = close_pairs(met).join(tried, ["a", "b"], "left_anti")
     # Whoever meets at a crowded shingle is compared, so its pairs need no counting.
     crowds = (split.filter("crowded").join(firsts, "doc_id").groupBy(F.col("largest").alias("hub"), F.col("first").alias("doc_id"))
