@@ -35,7 +35,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Stretches of neighbouring lines that all occur more than once, where they have enough words together."""
-    often = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    # Stored tables let adaptive execution split the joins where one line or run has a large share of the rows.
+    often = stored(lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "frequent-lines")
     in_doc = Window.partitionBy(*_DOC).orderBy("seq")
     # Repeated rows of one document are the same lines, not copies of them.
     repeated = lines.join(often, "line_id").repartition(*_DOC).dropDuplicates([*_DOC, "seq"])
@@ -95,7 +96,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     named = stored(named, "line-runs")
     interval = ["length", "head", "tail"]
     here = F.struct(*_DOC, "first", "last")
-    earliest = named.groupBy(*interval).agg(F.min(here).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    earliest = stored(named.groupBy(*interval).agg(F.min(here).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
+                      "first-runs")
     same_doc = (F.col("kept.doc_id") == F.col("doc_id")) & (F.col("kept.text_id") == F.col("text_id"))
     later = (named.join(earliest, interval).filter(here != F.col("kept"))
                   .withColumn("first", F.when(same_doc, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first")))
