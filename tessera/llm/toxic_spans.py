@@ -24,10 +24,10 @@ from tessera.llm.storage import keep_ids
 from tessera.llm.wordarrays import ALPHANUMERIC, Words, mix, slices
 
 #: The training sample: at most so many documents of each label, and so many characters of each.
-SAMPLE_DOCS = 2500
-SAMPLE_CHARS = 8_000_000
+SAMPLE_DOCS = 1500
+SAMPLE_CHARS = 3_000_000
 #: Words in the chains that the field is fitted on.
-TRAINING_WORDS = 400_000
+TRAINING_WORDS = 200_000
 #: Bytes of word beginnings that serve as features beside the whole word.
 BEGINNINGS = (4, 5, 6, 7)
 #: Evidence (log-likelihood ratio) that makes a word or beginning a mark of toxic documents.
