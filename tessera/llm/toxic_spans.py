@@ -33,7 +33,6 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Evidence (log-likelihood ratio) that makes a word or beginning a mark of toxic documents.
 EVIDENCE = 20.0
 
-_SLICE = 1 << 22
 _KINDS = mix(np.arange(1, len(BEGINNINGS) + 2, dtype=np.uint64))
 
 
@@ -157,7 +156,7 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds:
     """
     if not (toxic == 1).any() or not (toxic == 0).any():
         return ToxicityModel()
-    parts = list(slices(pa.array(texts, pa.string()), ALPHANUMERIC, _SLICE))
+    parts = list(slices(pa.array(texts, pa.string()), ALPHANUMERIC))
     hashes = np.concatenate([w.hashes() for w in parts])
     text = np.concatenate([w.text + w.first for w in parts])
     starts, lengths, before = [], [], 0
@@ -258,7 +257,7 @@ def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ToxicityModel = model.value
         for batch in batches:
-            for words in slices(batch["text"], ALPHANUMERIC, _SLICE):
+            for words in slices(batch["text"], ALPHANUMERIC):
                 p = m.word_marginals(words) if len(words.text) else np.zeros(0)
                 score = m.document_scores(p, words.text, words.n_texts)
                 spans: list[list] = [[] for _ in range(words.n_texts)]
