@@ -12,15 +12,17 @@ documents.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import keep_ids
+from tessera.llm.storage import keep_ids, stored
 from tessera.llm.wordarrays import ALPHANUMERIC, Words, mix, slices
 
 #: The training sample: at most so many documents of each label, and so many characters of each.
@@ -237,20 +239,29 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     given = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64(F.col("doc_id").cast("string"))
     share = given.filter("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
-    texts, toxic = [], []
-    for label in (0, 1):
-        sample = given.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(SAMPLE_DOCS)
-        # At most SAMPLE_DOCS ids.
-        rows = (keep_ids(docs.select("doc_id", "text").filter("text is not null"), "doc_id", sample.select("doc_id"))
-                .join(F.broadcast(sample), "doc_id").select(order.alias("o"), "doc_id", "text").orderBy("o", "doc_id", "text"))
-        left = SAMPLE_CHARS
-        for row in rows.toLocalIterator():
-            left -= len(row.text)
-            if left < 0:
-                break
-            texts.append(row.text)
-            toxic.append(label)
-    return fit(texts, np.array(toxic, dtype=np.int64), share)
+    ids = reduce(DataFrame.union, (given.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(SAMPLE_DOCS) for label in (0, 1)))
+    ids = stored(ids, "sample-ids")
+    # At most 2 * SAMPLE_DOCS ids; their texts are the bounded sample that one task trains on.
+    sample = (keep_ids(docs.select("doc_id", "text").filter("text is not null"), "doc_id", ids.select("doc_id"))
+              .join(F.broadcast(ids), "doc_id").select("toxic", order.alias("o"), "doc_id", "text")
+              .repartition(1).sortWithinPartitions("toxic", "o", "doc_id", "text"))
+    model = sample.select("toxic", "text").mapInArrow(_fit_sample(share), "model binary").first()
+    return pickle.loads(model[0]) if model else ToxicityModel()
+
+
+def _fit_sample(share: float | None):
+    """Trains on the task's rows, sorted by label, and returns the model as its only row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, chars = [], [], [0, 0]
+        for batch in batches:
+            for label, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                chars[label] += len(text)
+                if chars[label] <= SAMPLE_CHARS:
+                    texts.append(text)
+                    toxic.append(label)
+        if texts:
+            yield pa.record_batch([pa.array([pickle.dumps(fit(texts, np.array(toxic), share))], pa.binary())], names=["model"])
+    return run
 
 
 def _score(model):
