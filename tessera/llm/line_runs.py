@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import split_by_ids, stored
 from tessera.operators.windows import dense_row_ids
 
 #: Stands for a missing document id, so that it comes first and equals itself.
@@ -132,10 +132,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     key = {"_doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), "_text": F.xxhash64("text")}
     keyed = docs.withColumns(key)
     runs = stored(repeated_runs(docs.select(key["_doc"].alias("doc_id"), key["_text"].alias("text_id"), "text"), min_words), "repeated-runs")
-    joined = keyed.join(runs.toDF("_doc", "_text", "_runs"), ["_doc", "_text"], "left")
+    # Documents that keep all their lines are not shuffled.
+    maybe, whole = split_by_ids(keyed, "_doc", runs.select("doc_id"))
+    joined = maybe.join(runs.toDF("_doc", "_text", "_runs"), ["_doc", "_text"], "left")
     removed = F.aggregate("_runs", F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"] + 1)
-    return joined.select(*(_without(F.col("text"), F.col("_runs")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    cut = joined.select(*(_without(F.col("text"), F.col("_runs")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
+                        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    return whole.select(*(F.col(f"`{c}`") for c in docs.columns), F.lit(0).cast("bigint").alias("removed_lines")).union(cut)
 
 
 def corpus_without_repeated_lines(spark, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.storage import keep_ids, stored
+from tessera.llm.storage import keep_ids, split_by_ids, stored, without_ids
 from tessera.llm.wordarrays import mix, shingles, slices
 
 #: Frequent shingles known to every task: those that make up more than this share of all shingles.
@@ -304,10 +304,11 @@ def one_per_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
 
     All columns stay. Rows without an id stay, and repeated rows of a kept document are kept once.
     """
-    groups = similarity_groups(docs, k, percent)
-    later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    kept = docs.join(later, docs.doc_id == F.col("_later"), "left_anti")
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id is null"))
+    groups = stored(similarity_groups(docs, k, percent), "groups")
+    kept = without_ids(docs, "doc_id", groups.filter("doc_id <> component_id").select("doc_id"))
+    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    maybe, single = split_by_ids(kept, "doc_id", repeated)
+    return single.unionByName(maybe.dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_groups(spark, base_dir: str) -> DataFrame:

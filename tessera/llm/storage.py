@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
@@ -21,19 +21,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose id may be in ``wanted`` (one bigint column); drops no wanted row.
+def split_by_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose id may be in ``wanted`` (one bigint column), and rows whose id is not.
 
-    The wanted ids are folded into a bit field of fixed size, so what is broadcast never grows with
-    the data. Ids that share a bit pass too; an exact join must follow.
+    The wanted ids are folded into a bit field of fixed size, so what is broadcast never grows with the
+    data, and the second part needs no shuffle. Ids that share a bit are in the first part too; an exact
+    join must follow there. Rows without an id are in the second part.
     """
+    def word(name: str) -> Column:
+        return F.floor(F.pmod(F.col(name), F.lit(FILTER_WORDS * 64)) / 64).cast("int")
+
     name = wanted.columns[0]
-    slot = F.pmod(F.col(name), F.lit(FILTER_WORDS * 64))
-    bits = (wanted.select(F.floor(slot / 64).cast("int").alias("_word"), F.pmod(slot, F.lit(64)).cast("int").alias("_bit"))
+    bits = (wanted.select(word(name).alias("_word"), F.pmod(F.col(name), F.lit(64)).cast("int").alias("_bit"))
                   .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
-    own = F.pmod(F.col(id_col), F.lit(FILTER_WORDS * 64))
     # At most FILTER_WORDS rows of 12 bytes.
-    return (df.withColumn("_word", F.floor(own / 64).cast("int"))
-              .join(F.broadcast(bits), "_word")
-              .filter(F.expr(f"getbit(_bits, cast(pmod(`{id_col}`, 64L) as int)) = 1"))
-              .drop("_word", "_bits"))
+    marked = df.withColumn("_word", word(id_col)).join(F.broadcast(bits), "_word", "left")
+    may = F.coalesce(F.expr(f"getbit(_bits, cast(pmod(`{id_col}`, 64L) as int)) = 1"), F.lit(False))
+    return marked.filter(may).drop("_word", "_bits"), marked.filter(~may).drop("_word", "_bits")
+
+
+def keep_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose id may be in ``wanted``; see ``split_by_ids``."""
+    return split_by_ids(df, id_col, wanted)[0]
+
+
+def without_ids(df: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
+    """``df`` without the rows whose id is in ``unwanted`` (one bigint column). Rows without an id stay."""
+    unwanted = stored(unwanted.toDF("_gone").filter("_gone is not null").distinct(), "unwanted-ids")
+    maybe, rest = split_by_ids(df, id_col, unwanted)
+    return rest.unionByName(maybe.join(unwanted, F.col(id_col) == F.col("_gone"), "left_anti"))
