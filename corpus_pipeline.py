@@ -14,20 +14,15 @@ from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.multi_pattern_search import find_passages
 from tessera.llm.prefix_tree_join import one_per_group
 from tessera.llm.source_mix import mix_sources
-from tessera.llm.storage import stored
+from tessera.llm.storage import stored, without_ids
 from tessera.llm.toxic_spans import score_documents, train
 from tessera.session import read_table
 
 
-def _without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.toDF("_gone").distinct(), docs.doc_id == F.col("_gone"), "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, does not reject."""
     scores = score_documents(docs, train(docs, read_table(spark, base_dir, "labels")))
-    return _without_ids(docs, stored(scores.filter("predicted = 1").select("doc_id"), "toxic"))
+    return without_ids(docs, "doc_id", scores.filter("predicted = 1").select("doc_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -47,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that repeat no ten words in a row of any ``benchmark`` item."""
     found = find_passages(docs, read_table(spark, base_dir, "benchmark"))
-    return _without_ids(docs, stored(found.filter("n_hit > 0").select("doc_id"), "contaminated"))
+    return without_ids(docs, "doc_id", found.filter("n_hit > 0").select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
