@@ -96,12 +96,12 @@ def best_path(html: str | None) -> tuple[str, int] | None:
         size = 0 if in_link else len(text.strip())
         if size:
             total += size
-            for depth in range(1, len(path) + 1):
+            for depth in range(len(path) + 1):
                 inside[path[:depth]] = inside.get(path[:depth], 0) + size
     if not inside:
         return None
     def merit(path: tuple[str, ...]) -> tuple:
-        named = path[-1].split(".")[0] in _ARTICLES and 2 * inside[path] >= total
+        named = bool(path) and path[-1].split(".")[0] in _ARTICLES and 2 * inside[path] >= total
         return named, 10 * inside[path] >= 9 * total, len(path), inside[path]
     best = max(sorted(inside), key=merit)
     return "/".join(best), inside[best]
@@ -114,7 +114,7 @@ def text_at(html: str | None, path: str | None) -> str:
         if wanted is None:
             own = best_path(html)
             wanted = own[0] if own else ""
-        steps = tuple(wanted.split("/"))
+        steps = tuple(wanted.split("/")) if wanted else ()
         text = " ".join("".join(text if p[:len(steps)] == steps else " " for p, text in parts).split())
         if text:
             return text
