@@ -24,7 +24,9 @@ def surrogate_key(*cols: str | Column) -> Column:
     Two rows get the same key exactly when every listed column is equal (null equal to null).
     Text is used as given: no trimming or case change.
     """
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(NULL_MARK)) for c in cols]
+    texts = [_col(c).cast("string") for c in cols]
+    # The length before each part keeps parts from running together, and tells null from any text.
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts]
     return F.md5(F.concat_ws(SEPARATOR, *parts))
 
 
@@ -49,9 +51,9 @@ def hashdiff(payload: dict[str, Column]) -> Column:
 
 
 def business_number(parts: list[str | Column], date_col: str | Column, width: int = 24) -> Column:
-    """Keys and the ``yyyyMMdd`` of a date concatenated, right-padded with zeros, as a 38-digit number."""
+    """Keys and the ``yyyyMMdd`` of a date concatenated, right-padded with zeros to ``width`` digits, as a number."""
     text = F.concat(*[_col(p).cast("string") for p in parts], F.date_format(_col(date_col), "yyyyMMdd"))
-    return F.rpad(text, width, "0").cast("decimal(38,0)")
+    return F.rpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0")).cast("decimal(38,0)")
 
 
 def money_text(c: str | Column, scale: int = 2) -> Column:

@@ -39,8 +39,8 @@ def extract_int(c: str | Column, pattern: str, default: int | None = None, group
 
 
 def blank_to_null(c: str | Column) -> Column:
-    """Trimmed text, with empty or blank text as null."""
-    t = F.trim(_col(c))
+    """Text without surrounding white space of any kind, with empty or blank text as null."""
+    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

@@ -96,15 +96,17 @@ def read_as_of(log: DataFrame, key: str, columns: Sequence[str], as_of: Column,
     return last.filter(F.col("op") != "delete").select(*columns)
 
 
-def load_history(log: DataFrame, load_col: str = "load_id", ts_col: str = "loaded_at") -> DataFrame:
+def load_history(log: DataFrame, loads: DataFrame, load_col: str = "load_id", ts_col: str = "loaded_at") -> DataFrame:
     """Per load: time, parent load, operation, rows added, updated and deleted, and the running total.
 
-    The grouping shrinks the log to one row per load before the (tiny) ordered window runs.
+    ``loads`` lists every load, so one that changed nothing has a row too. The grouping shrinks the log to
+    one row per load before the (tiny) ordered window runs.
     """
-    per_load = log.groupBy(load_col, ts_col).agg(
+    changes = log.groupBy(load_col).agg(
         F.count_if(F.col("op") == "insert").alias("added"),
         F.count_if(F.col("op") == "update").alias("updated"),
         F.count_if(F.col("op") == "delete").alias("deleted"))
+    per_load = loads.select(load_col, ts_col).join(changes, load_col, "left").fillna(0, ["added", "updated", "deleted"])
     w = Window.orderBy(load_col)
     running = Window.orderBy(load_col).rowsBetween(Window.unboundedPreceding, 0)
     return per_load.select(

@@ -1,4 +1,4 @@
-"""Join operators: size-checked broadcast, point-in-time (as-of interval) join, calendar flags."""
+"""Join operators: point-in-time (as-of interval) join, calendar flags."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a side that a job broadcasts explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` only when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan early), so it stays
-    cheap even when the side turns out to be large; beyond the bound Spark's own planner picks a
-    shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def point_in_time_join(facts: DataFrame, dim: DataFrame, key: Sequence[tuple[str, str]], ts: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
                        how: str = "inner") -> DataFrame:
@@ -48,7 +32,7 @@ def flag_calendar_dates(df: DataFrame, ts: str, calendar: DataFrame, calendar_da
     """
     shifted = (calendar.select(F.date_add(F.col(calendar_date), offset_days).alias("_flag_date"))
                        .distinct().withColumn("_hit", F.lit(True)))
-    out = df.join(bounded_broadcast(shifted), F.to_date(df[ts]) == shifted["_flag_date"], "left")
+    out = df.join(shifted, F.to_date(df[ts]) == shifted["_flag_date"], "left")
     return out.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_flag_date", "_hit")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import bounded_broadcast
 from tessera.operators.windows import dense_row_ids
 
 # Samples up to this size are a top-k; larger ones use a distributed numbering.
@@ -193,7 +192,7 @@ def weighted_assign(df: DataFrame, key: str, choices: DataFrame, choice_key: str
     draw = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))), 1, 12), 16, 10)
              .cast("double") / float(16 ** 12))
     rows = df.withColumn("_u", draw)
-    r = bounded_broadcast(ranges)
+    r = ranges
     out = rows.join(r, (rows["_u"] >= r["_lo"]) & (rows["_u"] < r["_hi"]), "left")
     return out.drop("_u", "_lo", "_hi")
 

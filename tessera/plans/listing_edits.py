@@ -23,7 +23,6 @@ from tessera.operators.edits import (
     update_where,
     upsert_rows,
 )
-from tessera.operators.joins import bounded_broadcast
 from tessera.operators.windows import latest_per_key
 from tessera.plans.rental import LISTING_COLUMNS, LISTINGS_SCHEMA, read_extract, read_listings
 from tessera.session import fresh_path
@@ -107,15 +106,20 @@ def listing_insert_auto_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("new_id", F.col("listing_id").alias("source_listing_id"), "name", "extract_date")
 
 
+def extract_loads(listings: DataFrame) -> DataFrame:
+    """One row per monthly extract: load_id from 1, extract_date and loaded_at."""
+    dates = [r[0] for r in listings.select("extract_date").distinct().orderBy("extract_date").collect()]
+    loads = listings.sparkSession.createDataFrame([(i + 1, d) for i, d in enumerate(dates)], "load_id int, extract_date date")
+    return loads.withColumn("loaded_at", F.col("extract_date").cast("timestamp_ntz"))
+
+
 def listing_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The extracts turned into a load log: load_id, loaded_at, op and the listing columns."""
     listings = read_listings(spark, base_dir)
-    dates = [r[0] for r in listings.select("extract_date").distinct().orderBy("extract_date").collect()]
-    loads = spark.createDataFrame([(i + 1, d) for i, d in enumerate(dates)], "load_id int, extract_date date")
-    loads = loads.withColumn("loaded_at", F.col("extract_date").cast("timestamp_ntz"))
-    snapshots = listings.join(bounded_broadcast(loads.select("load_id", "extract_date")), "extract_date")
+    loads = extract_loads(listings)
+    snapshots = listings.join(loads.select("load_id", "extract_date"), "extract_date")
     log = change_log(snapshots, "listing_id", "load_id", LISTING_COLUMNS)
-    log = log.join(bounded_broadcast(loads.select("load_id", "loaded_at")), "load_id")
+    log = log.join(loads.select("load_id", "loaded_at"), "load_id")
     return log.select("load_id", "loaded_at", "op", *LISTING_COLUMNS)
 
 
@@ -132,7 +136,7 @@ def listing_read_as_of(spark: SparkSession, base_dir: str, as_of: str = "2025-11
 
 def listing_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: time, parent, operation, rows added, updated and deleted, running total."""
-    return load_history(listing_log(spark, base_dir))
+    return load_history(listing_log(spark, base_dir), extract_loads(read_listings(spark, base_dir)))
 
 
 _EXTRACT = "(SELECT DISTINCT ON (listing_id) * FROM listings WHERE extract_date = DATE '{d}')"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregations import partition_profile as profile_partitions
 from tessera.operators.aggregations import salted_aggregate, with_rank
-from tessera.operators.joins import bounded_broadcast
 from tessera.operators.relational import sample_rows
 from tessera.operators.udfs import case_by_length, register_sql_function
 from tessera.operators.windows import dense_row_ids
@@ -102,7 +101,7 @@ def expand_requests(requests: DataFrame, source: DataFrame, key: str, lo: int, w
     """
     number = F.least(F.floor((F.col(key) - F.lit(lo)) / F.lit(width)) + 1, F.lit(ranges)).cast("int")
     keyed = source.filter(F.col(key) >= lo).withColumn("range_no", number)
-    out = keyed.join(bounded_broadcast(requests), "range_no")
+    out = keyed.join(requests, "range_no")
     return out.filter((F.col(key) >= F.col("lo")) & (F.col(key) <= F.col("hi")))
 
 

@@ -289,8 +289,8 @@ dim_h AS (SELECT host_id, coalesce(name, 'Anonymous') AS host_name, is_superhost
 
 _REVIEWS_CTE = """
 src AS (SELECT listing_id, date AS review_date, reviewer_name, comments AS review_text, sentiment AS review_sentiment,
-               md5(concat_ws('||', coalesce(CAST(listing_id AS VARCHAR), '<null>'), coalesce(CAST(date AS VARCHAR), '<null>'),
-                   coalesce(reviewer_name, '<null>'), coalesce(comments, '<null>'))) AS review_id
+               md5(concat_ws('||', coalesce(length(CAST(listing_id AS VARCHAR)) || ':' || CAST(listing_id AS VARCHAR), 'n'), coalesce(length(CAST(date AS VARCHAR)) || ':' || CAST(date AS VARCHAR), 'n'),
+                   coalesce(length(reviewer_name) || ':' || reviewer_name, 'n'), coalesce(length(comments) || ':' || comments, 'n'))) AS review_id
         FROM reviews WHERE comments IS NOT NULL),
 fct AS (SELECT review_id, listing_id, review_date, reviewer_name, review_text, min(review_sentiment) AS review_sentiment
         FROM src GROUP BY ALL)"""

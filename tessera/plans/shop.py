@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import surrogate_key
 from tessera.functions.text import variant_integer
 from tessera.functions.time import ntz
-from tessera.operators.joins import bounded_broadcast, point_in_time_join
+from tessera.operators.joins import point_in_time_join
 from tessera.operators.warehouse import (
     append_new_versions,
     incremental_append,
@@ -128,7 +128,7 @@ def order_lines(orders: DataFrame, products: DataFrame, users: DataFrame) -> Dat
     usr = dim_users(users).select(
         F.col("user_id").alias("_u_id"), "user_key", "first_name", "last_name", "email", "residence",
         "latitude", "longitude", F.col("valid_from").alias("_u_from"), F.col("valid_to").alias("_u_to"))
-    with_product = point_in_time_join(lines, bounded_broadcast(prod), [("product_id", "_p_id")], "created_at",
+    with_product = point_in_time_join(lines, prod, [("product_id", "_p_id")], "created_at",
                                       valid_from="_p_from", valid_to="_p_to")
     with_user = point_in_time_join(with_product, usr, [("user_id", "_u_id")], "created_at",
                                    valid_from="_u_from", valid_to="_u_to")
@@ -209,7 +209,7 @@ def shop_order_details(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("user_id").alias("_u_id"), "first_name", "last_name")
     products = current_products(read_products(spark, base_dir)).select(
         F.col("product_id").alias("_p_id"), F.col("name").alias("product_name"), "price")
-    out = (lines.join(bounded_broadcast(products), lines["product_id"] == products["_p_id"])
+    out = (lines.join(products, lines["product_id"] == products["_p_id"])
                 .join(users, lines["user_id"] == users["_u_id"]))
     return out.select("order_id", "position", "user_id", "first_name", "last_name", "product_id", "product_name",
                       "price", "quantity", "created_at")
@@ -274,9 +274,9 @@ def shop_daily_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 _PRODUCT_DIM_CTE = """
 p0 AS (SELECT DISTINCT * FROM shop_products),
 dim_p AS (
-  SELECT md5(concat_ws('||', coalesce(name, '<null>'), coalesce(description, '<null>'),
-             coalesce(CAST(price AS VARCHAR), '<null>'), coalesce(category, '<null>'),
-             coalesce(image, '<null>'))) AS product_key,
+  SELECT md5(concat_ws('||', coalesce(length(name) || ':' || name, 'n'), coalesce(length(description) || ':' || description, 'n'),
+             coalesce(length(CAST(price AS VARCHAR)) || ':' || CAST(price AS VARCHAR), 'n'), coalesce(length(category) || ':' || category, 'n'),
+             coalesce(length(image) || ':' || image, 'n'))) AS product_key,
          product_id, name, description, price, category, image, created_at,
          created_at AS valid_from,
          coalesce(lead(created_at) OVER (PARTITION BY product_id ORDER BY created_at, price NULLS FIRST,
@@ -287,9 +287,9 @@ dim_p AS (
 _USER_DIM_CTE = """
 u0 AS (SELECT DISTINCT * FROM shop_users),
 dim_u AS (
-  SELECT md5(concat_ws('||', coalesce(first_name, '<null>'), coalesce(last_name, '<null>'),
-             coalesce(email, '<null>'), coalesce(residence, '<null>'), coalesce(CAST(lat AS VARCHAR), '<null>'),
-             coalesce(CAST(lon AS VARCHAR), '<null>'))) AS user_key,
+  SELECT md5(concat_ws('||', coalesce(length(first_name) || ':' || first_name, 'n'), coalesce(length(last_name) || ':' || last_name, 'n'),
+             coalesce(length(email) || ':' || email, 'n'), coalesce(length(residence) || ':' || residence, 'n'), coalesce(length(CAST(lat AS VARCHAR)) || ':' || CAST(lat AS VARCHAR), 'n'),
+             coalesce(length(CAST(lon AS VARCHAR)) || ':' || CAST(lon AS VARCHAR), 'n'))) AS user_key,
          user_id, first_name, last_name, email, residence, lat AS latitude, lon AS longitude, created_at,
          created_at AS valid_from,
          coalesce(lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, email NULLS FIRST,
@@ -313,7 +313,7 @@ basket AS (
 
 ORDER_LINES_FACT_SQL = f"""
 WITH {_PRODUCT_DIM_CTE}, {_USER_DIM_CTE}, {_LINES_CTE}
-SELECT md5(concat_ws('||', CAST(b.order_id AS VARCHAR), CAST(b.product_id AS VARCHAR), CAST(b.user_id AS VARCHAR)))
+SELECT md5(concat_ws('||', length(CAST(b.order_id AS VARCHAR)) || ':' || CAST(b.order_id AS VARCHAR), length(CAST(b.product_id AS VARCHAR)) || ':' || CAST(b.product_id AS VARCHAR), length(CAST(b.user_id AS VARCHAR)) || ':' || CAST(b.user_id AS VARCHAR)))
          AS order_key,
        p.product_key, u.user_key, b.order_id, b.user_id, b.product_id, b.quantity, b.created_at
 FROM basket b

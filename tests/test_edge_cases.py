@@ -15,7 +15,8 @@ from tessera.operators.search import build_index, match_phrase, match_terms, que
 from tessera.operators.warehouse import incremental_append, scd2_dimension, snapshot_scd2
 from tessera.operators.windows import dense_row_ids
 from tessera.plans.shop import basket_elements
-from tessera.sources.jdbc import key_range_predicates
+from tessera.functions.keys import business_number, surrogate_key
+from tessera.operators.edits import load_history
 
 T = dt.datetime
 
@@ -166,11 +167,22 @@ def test_incremental_append_marks(spark, scratch):
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 4]
 
 
-def test_key_range_predicates_cover_every_key():
-    preds = key_range_predicates("k", 1, 10, 3)
-    assert preds[0].endswith('OR "k" IS NULL') and '"k" <= 10' in preds[-1]
-    many = key_range_predicates("k", 5, 6, 9)
-    assert len(many) == 9
+def test_surrogate_keys_tell_parts_and_nulls_apart(spark):
+    rows = [("a||b", "c"), ("a", "b||c"), (None, "c"), ("<null>", "c"), ("n", "c"), ("", "c")]
+    keys = spark.createDataFrame(rows, "x string, y string").select(surrogate_key("x", "y")).distinct()
+    assert keys.count() == len(rows)
+
+
+def test_business_numbers_keep_all_digits(spark):
+    row = spark.sql("SELECT 600000000L AS o, 15000000L AS c, DATE'2024-03-09' AS d").select(business_number(["o", "c"], "d")).first()
+    assert int(row[0]) == 6000000001500000020240309
+
+
+def test_loads_without_changes_have_a_history_row(spark):
+    log = spark.createDataFrame([(1, "insert"), (3, "delete")], "load_id int, op string")
+    loads = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "load_id int, loaded_at int")
+    rows = load_history(log, loads).orderBy("load_id").collect()
+    assert [(r.load_id, r.parent_load_id, r.total_rows) for r in rows] == [(1, None, 1), (2, 1, 1), (3, 2, 0)]
 
 
 def test_inventory_helpers(spark):
