@@ -252,10 +252,12 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
                         .withColumns({"leader": F.min(F.struct("doc_id", "n")).over(same), "last": F.max("doc_id").over(same)})
                         .filter("leader.doc_id <> last").drop("last"))
 
-    listed = docs.filter("doc_id is not null").mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, n int")
+    copies = stored(sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first")), "copies")
+    # One document stands for all with an equal set; where the filter lets others pass, their pairs are mapped to it.
+    distinct = keep_ids(docs, "doc_id", copies.select("first"))
+    listed = distinct.mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, n int")
     shared = stored(shared_only(_with_partners(stored(shared_only(listed).drop("leader"), "shared-prefixes"), percent)), "shared-prefixes")
 
-    copies = stored(sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first")), "copies")
     firsts = stored(sets.filter("n > 0").join(copies, ["n", "s1", "s2"]).select("doc_id", "first").distinct(), "copies")
     equal = firsts.filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
@@ -274,6 +276,9 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
 
     labelled = shared.join(groups, shared.doc_id == groups.node, "left").select(
         "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    # Most shingles have all their documents in one component by now and go in the same pass.
+    mixed = labelled.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)}).filter("low <> high")
+    labelled = stored(mixed.drop("low", "high"), "split-prefixes")
     sizes = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"),
                                             F.count(F.lit(1)).alias("parts")).filter("parts > 1")
