@@ -30,6 +30,8 @@ SAMPLE_DOCS = 1500
 SAMPLE_CHARS = 3_000_000
 #: Words in the chains that the field is fitted on.
 TRAINING_WORDS = 200_000
+#: Longer lines are fitted in pieces of so many words, so that no line is too long for the training sample.
+PIECE_WORDS = 1000
 #: Bytes of word beginnings that serve as features beside the whole word.
 BEGINNINGS = (4, 5, 6, 7)
 #: Evidence (log-likelihood ratio) that makes a word or beginning a mark of toxic documents.
@@ -101,6 +103,13 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.r_[start, len(line)])
 
 
+def _pieces(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chains in the same order, those of more than ``PIECE_WORDS`` words as several."""
+    n = -(-length // PIECE_WORDS)
+    skipped = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * PIECE_WORDS
+    return np.repeat(start, n) + skipped, np.minimum(np.repeat(length, n) - skipped, PIECE_WORDS)
+
+
 @dataclass
 class ToxicityModel:
     """Feature weights, label transitions and the calibration of document scores."""
@@ -167,7 +176,7 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds:
         starts.append(s + before)
         lengths.append(n)
         before += len(w.text)
-    start, length = np.concatenate(starts), np.concatenate(lengths)
+    start, length = _pieces(np.concatenate(starts), np.concatenate(lengths))
     features = np.concatenate([_features(w, w.start, w.end) for w in parts])
     known, index = np.unique(features, return_inverse=True)
     index = index.reshape(features.shape)
@@ -234,29 +243,37 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)`` of 0 or 1.
 
     The sample takes the documents of each label in the order of a hash of their id, up to
-    ``SAMPLE_DOCS`` documents and ``SAMPLE_CHARS`` characters. Null labels and texts are left out.
+    ``SAMPLE_DOCS`` documents and ``SAMPLE_CHARS`` characters; a text that no longer fits is passed over for the
+    next ones. Where all texts of a label are too long, the beginning of one stands for it. Null labels and texts,
+    and labels without a document, are left out.
     """
     given = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64(F.col("doc_id").cast("string"))
     share = given.filter("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
-    ids = reduce(DataFrame.union, (given.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(SAMPLE_DOCS) for label in (0, 1)))
-    ids = stored(ids, "sample-ids")
+    too_long = F.length("text") > SAMPLE_CHARS
+    usable = docs.filter("text is not null").groupBy("doc_id").agg(F.min(too_long).alias("too_long"))
+    usable = stored(given.filter("toxic in (0, 1)").join(usable, "doc_id"), "labelled-ids")
+    ids = reduce(DataFrame.union, (usable.filter(F.col("toxic") == label).orderBy("too_long", order, "doc_id").limit(SAMPLE_DOCS)
+                                   for label in (0, 1)))
+    ids = stored(ids.select("doc_id", "toxic"), "sample-ids")
     # At most 2 * SAMPLE_DOCS ids; their texts are the bounded sample that one task trains on.
     sample = (keep_ids(docs.select("doc_id", "text").filter("text is not null"), "doc_id", ids.select("doc_id"))
-              .join(F.broadcast(ids), "doc_id").select("toxic", order.alias("o"), "doc_id", "text")
-              .repartition(1).sortWithinPartitions("toxic", "o", "doc_id", "text"))
+              .join(F.broadcast(ids), "doc_id").select("toxic", too_long.alias("too_long"), order.alias("o"), "doc_id", "text")
+              .repartition(1).sortWithinPartitions("toxic", "too_long", "o", "doc_id", "text"))
     model = sample.select("toxic", "text").mapInArrow(_fit_sample(share), "model binary").first()
     return pickle.loads(model[0]) if model else ToxicityModel()
 
 
 def _fit_sample(share: float | None):
-    """Trains on the task's rows, sorted by label, and returns the model as its only row."""
+    """Trains on the task's rows, sorted by label with too long texts last, and returns the model as its only row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic, chars = [], [], [0, 0]
         for batch in batches:
             for label, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-                chars[label] += len(text)
-                if chars[label] <= SAMPLE_CHARS:
+                if not chars[label]:
+                    text = text[:SAMPLE_CHARS]
+                if chars[label] + len(text) <= SAMPLE_CHARS:
+                    chars[label] += len(text)
                     texts.append(text)
                     toxic.append(label)
         if texts:

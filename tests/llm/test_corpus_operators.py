@@ -7,11 +7,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import chat_format, inner_product_search, licence_notices, line_runs, main_text, multi_pattern_search
 from tessera.llm import personal_data, prefix_tree_join, source_mix, toxic_spans
+from tessera.llm.wordarrays import ALPHANUMERIC, mix, slices
 
 DOCS = "doc_id bigint, text string, source string, extra int"
 
@@ -148,8 +150,8 @@ def test_licence_notices(spark):
     assert got == {(0, 1, "MIT"), (3, 0, "CC-BY-NC")}
 
 
-def test_toxic_documents_held_out(spark):
-    """Made-up insults with varying endings; half of the documents are not trained on."""
+def insults() -> tuple[list[str], list[int]]:
+    """400 texts, every fourth with made-up insults of varying endings, and their labels."""
     rng = random.Random(9)
     vocabulary = words(400, 10)
     texts, toxic = [], []
@@ -160,6 +162,12 @@ def test_toxic_documents_held_out(spark):
                 text.insert(rng.randint(0, 40), "grobol" + rng.choice(vocabulary))
         texts.append(" ".join(text))
         toxic.append(int(i % 4 == 0))
+    return texts, toxic
+
+
+def test_toxic_documents_held_out(spark):
+    """Half of the documents are not trained on."""
+    texts, toxic = insults()
     docs = documents(spark, [*texts, None, ""])
     labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic) if i < 200], "doc_id bigint, toxic int")
     rows = {r.doc_id: r for r in toxic_spans.score_documents(docs, toxic_spans.train(docs, labels)).collect()}
@@ -168,3 +176,25 @@ def test_toxic_documents_held_out(spark):
     span = rows[204].spans[0]
     assert texts[204][span.start:span.end].startswith("grobol")
     assert toxic_spans.score_documents(docs, toxic_spans.train(docs, labels.limit(0))).agg(F.max("predicted")).first()[0] == 0
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_toxicity_is_learnt_beside_an_overlong_text(spark, label):
+    texts, toxic = insults()
+    order = [r.id for r in spark.range(200).orderBy(F.xxhash64(F.col("id").cast("string"))).collect()]
+    first = next(i for i in order if toxic[i] == label)
+    texts[first] = "word " * (toxic_spans.SAMPLE_CHARS // 5 + 1)
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame(list(enumerate(toxic[:200])), "doc_id bigint, toxic int")
+    rows = toxic_spans.score_documents(docs.filter("doc_id >= 200"), toxic_spans.train(docs, labels)).collect()
+    assert np.mean([r.predicted == toxic[r.doc_id] for r in rows]) > 0.97
+
+
+def test_toxicity_is_learnt_beside_an_overlong_line():
+    texts, toxic = insults()
+    chains = np.flatnonzero(toxic)
+    first = chains[np.argmin(mix(chains.astype(np.uint64)))]
+    texts[first] += " word" * toxic_spans.TRAINING_WORDS
+    model = toxic_spans.fit(texts, np.array(toxic))
+    found = [(model.word_marginals(w) > 0.5).any() for t in texts[:100] for w in slices(pa.array([t]), ALPHANUMERIC)]
+    assert np.mean(np.array(found) == np.array(toxic[:100])) > 0.97
