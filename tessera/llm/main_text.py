@@ -22,12 +22,23 @@ _DROPPED = frozenset("nav header footer aside form menu dialog button select opt
                      "noscript template iframe object svg canvas audio video map".split())
 #: Elements whose content is not markup.
 _RAW = frozenset("script style noscript template iframe textarea title svg".split())
-#: Words in a class, id or role that mark what surrounds an article.
-_SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promos?|banners?|nav|navbar|navigation|menus?|breadcrumbs?|"
-    r"sidebars?|side|widgets?|footers?|headers?|masthead|cookies?|consent|gdpr|notices?|alerts?|popups?|modal|overlay|"
-    r"newsletters?|subscribe|subscription|signup|login|comments?|replies|respond|disqus|share|sharing|social|related|"
-    r"recommended|pagination|pager|search|contentinfo|complementary)(?:$|[\s_-])", re.I)
+#: Names of adverts, consent banners and reader comments, which are no article however long they are.
+_FOREIGN = r"ads?|adverts?|advertisements?|sponsored|cookies?|consent|gdpr|comments?|replies|respond|disqus"
+#: Names of what surrounds an article. Page layouts use some of them for the article's own container too.
+_AROUND = (r"promos?|banners?|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|widgets?|footers?|headers?|masthead|"
+           r"notices?|alerts?|popups?|modal|overlay|newsletters?|subscribe|subscription|signup|login|share|sharing|social|"
+           r"related|recommended|pagination|pager|search|contentinfo|complementary")
+#: What may stand beside them in a name: ``site-footer`` is a footer, but ``has-sidebar`` is no sidebar.
+_NEUTRAL = r"site|global|top|bottom|left|right|main|primary|secondary|area|bar|box|block|container|list|links?|buttons?|posts|articles|[\dx]+"
+
+
+def _whole_name(words: str, beside: str) -> re.Pattern:
+    return re.compile(rf"(?:(?:{beside})[_-]+)*(?:{words})(?:[_-]+(?:{words}|{beside}))*", re.I)
+
+
+_FOREIGN_NAME = _whole_name(_FOREIGN, f"{_AROUND}|{_NEUTRAL}")
+_AROUND_NAME = _whole_name(_AROUND, _NEUTRAL)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("html body article main section div td table tbody tr center".split())
 #: Elements that do not interrupt a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -38,18 +49,41 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)(
                     r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
 _NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _DIGITS = re.compile(r"\d+")
+_LETTER = re.compile(r"\w")
+
 
+def _surroundings(name: str, rest: str) -> str | None:
+    """``"foreign"`` or ``"around"`` if the element's names say so.
 
-def _text_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """``(path, in_link, text)`` of every piece of text outside the surroundings; a block's border is a space."""
-    open_tags: list[tuple[str, str | None]] = []     # container or dropped element, with its path step
-    dropped, links, at, length = 0, 0, 0, len(html)
+    Ids of headings and sections name their topic; only a section of reader comments is known by its id.
+    """
+    found = None
+    for m in _NAMES.finditer(rest):
+        labels = (m[2] or m[3] or m[4] or "").split()
+        if m[1].lower() == "id" and (name in _HEADINGS or name == "section"):
+            labels = labels if name == "section" and labels == ["comments"] else []
+        for label in labels:
+            if _FOREIGN_NAME.fullmatch(label):
+                return "foreign"
+            if _AROUND_NAME.fullmatch(label):
+                found = "around"
+    return found
+
+
+def _marked_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple]]:
+    """``(path, in_link, text, marks)`` of every piece of text that may be the article's; a block's border is a space.
+
+    ``marks`` has the position and path of each element around the text that is named like surroundings.
+    """
+    open_tags: list[tuple[str, bool, tuple[str, ...], tuple]] = []     # tag, whether dropped, path and marks outside it
+    dropped, links, headline, at, length = 0, 0, False, 0, len(html)
     path: tuple[str, ...] = ()
+    marks: tuple = ()
     while at < length:
         token = _TOKEN.search(html, at)
         end = token.start() if token else length
         if end > at and not dropped:
-            yield path, links > 0, unescape(html[at:end])
+            yield path, links > 0 and not headline, unescape(html[at:end]), marks
         if not token:
             return
         at = token.end()
@@ -59,16 +93,15 @@ def _text_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         name = name.lower()
         if name == "a":
             links = 0 if closing else 1
+        elif name == "h1":
+            headline = not closing
         if name not in _INLINE and not dropped:
-            yield path, False, " "
+            yield path, False, " ", marks
         if closing:
-            if any(tag == name for tag, _ in open_tags):
+            if any(tag == name for tag, *_ in open_tags):
                 while True:
-                    tag, step = open_tags.pop()
-                    if step is None:
-                        dropped -= 1
-                    else:
-                        path = path[:-1]
+                    tag, was_dropped, path, marks = open_tags.pop()
+                    dropped -= was_dropped
                     if tag == name:
                         break
             continue
@@ -76,49 +109,89 @@ def _text_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             close = re.compile(f"</{re.escape(name)}[^>]*+>", re.I).search(html, at)
             at = close.end() if close else length
             continue
-        labels = " ".join(m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(rest)) if rest else ""
-        if name in _DROPPED or (labels and name not in ("html", "body") and _SURROUNDINGS.search(labels)):
-            if not rest.endswith("/") and name not in ("img", "input", "br", "hr", "meta", "link"):
-                open_tags.append((name, None))
-                dropped += 1
-        elif name in _CONTAINERS:
+        kind = "foreign" if name in _DROPPED and name != "form" else None
+        if not kind and name not in ("html", "body"):
+            kind = (_surroundings(name, rest) if rest else None) or ("around" if name == "form" else None)
+        if kind and (rest.endswith("/") or name in ("img", "input", "br", "hr", "meta", "link")):
+            continue
+        if kind or name in _CONTAINERS:
+            open_tags.append((name, kind == "foreign", path, marks))
+        if kind == "foreign":
+            dropped += 1
+        elif kind:
+            marks = (*marks, (at, path))
+        if name in _CONTAINERS:
             classes = next((m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(rest) if m[1].lower() == "class"), "") if rest else ""
-            step = ".".join([name, *sorted(_DIGITS.sub("", classes).split())])
-            open_tags.append((name, step))
-            path = (*path, step)
+            path = (*path, ".".join([name, *sorted(_DIGITS.sub("", classes).split())]))
 
 
-def best_path(html: str | None) -> tuple[str, int] | None:
-    """The path of the container that holds the page's article, and the characters of running text in it."""
+def _is_article(step: str) -> bool:
+    return step.split(".")[0] in _ARTICLES
+
+
+def _running(in_link: bool, text: str) -> int:
+    """Characters of running text; links and mere separators have none."""
+    return 0 if in_link or not _LETTER.search(text) else len(text.strip())
+
+
+def _text_parts(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
+    """``(path, in_link, text)`` of every piece of text outside the surroundings.
+
+    An element that is only named like surroundings stays if it holds most of the page's running text, unless an
+    article stands beside it.
+    """
+    parts = list(_marked_parts(html))
+    if not any(marks for *_, marks in parts):
+        return [part[:3] for part in parts]
+    held: dict[tuple, int] = {}
+    total, article = 0, False
+    for path, in_link, text, marks in parts:
+        size = _running(in_link, text)
+        total += size
+        for mark in marks:
+            held[mark] = held.get(mark, 0) + size
+        article = article or (size > 0 and not marks and any(map(_is_article, path)))
+    stays = {mark for mark, size in held.items() if 2 * size > total and (not article or any(map(_is_article, mark[1])))}
+    return [part[:3] for part in parts if stays.issuperset(part[3])]
+
+
+def _best(parts: list[tuple[tuple[str, ...], bool, str]]) -> tuple[tuple[str, ...], int] | None:
     inside: dict[tuple[str, ...], int] = {}
     total = 0
-    for path, in_link, text in _text_parts(html or ""):
-        size = 0 if in_link else len(text.strip())
+    for path, in_link, text in parts:
+        size = _running(in_link, text)
         if size:
             total += size
             for depth in range(len(path) + 1):
                 inside[path[:depth]] = inside.get(path[:depth], 0) + size
     if not inside:
         return None
+
     def merit(path: tuple[str, ...]) -> tuple:
-        named = bool(path) and path[-1].split(".")[0] in _ARTICLES and 2 * inside[path] >= total
+        named = bool(path) and _is_article(path[-1]) and 2 * inside[path] >= total
         return named, 10 * inside[path] >= 9 * total, len(path), inside[path]
     best = max(sorted(inside), key=merit)
-    return "/".join(best), inside[best]
+    return best, inside[best]
+
+
+def best_path(html: str | None) -> tuple[str, int] | None:
+    """The path of the container that holds the page's article, and the characters of running text in it."""
+    best = _best(_text_parts(html or ""))
+    return ("/".join(best[0]), best[1]) if best else None
 
 
 def text_at(html: str | None, path: str | None) -> str:
     """The page's text under ``path``; under its own best path where it has none or no text there."""
-    parts = [(p, text) for p, _, text in _text_parts(html or "")]
-    for wanted in (path, None):
-        if wanted is None:
-            own = best_path(html)
-            wanted = own[0] if own else ""
-        steps = tuple(wanted.split("/")) if wanted else ()
-        text = " ".join("".join(text if p[:len(steps)] == steps else " " for p, text in parts).split())
-        if text:
-            return text
-    return ""
+    parts = _text_parts(html or "")
+    steps = tuple(path.split("/")) if path else ()
+    text = _joined(parts, steps)
+    if not text and steps:
+        text = _joined(parts, (_best(parts) or ((),))[0])
+    return text
+
+
+def _joined(parts: list[tuple[tuple[str, ...], bool, str]], steps: tuple[str, ...]) -> str:
+    return " ".join("".join(text if p[:len(steps)] == steps else " " for p, _, text in parts).split())
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -144,6 +144,19 @@ def test_main_text_leaves_surroundings_out(spark):
     assert got == {1: "A & b One two three", 2: "", 3: "", 4: "just text"}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article class='post has-sidebar'><h1>Head</h1><p>Body</p></article>", "Head Body"),
+    ("<div class='no-sidebar'><article><h1>Head</h1><p>Body</p></article></div>", "Head Body"),
+    ("<article><p>Body</p><section id=related-work><h2 id=search>Search</h2><p>End</p></section></article>", "Body Search End"),
+    ("<div class=sidebar><p>The article itself</p></div><div class=site-footer>end</div>", "The article itself"),
+    ("<form><div><p>The article itself</p></div></form>", "The article itself"),
+    ("<article><p>Body</p></article><div class=sidebar>longer than the article</div>", "Body"),
+    ("<div><p>Body</p></div><div class=comments>longer than the article</div>", "Body"),
+])
+def test_names_of_surroundings_count_as_a_whole(page, text):
+    assert main_text.text_at(page, main_text.best_path(page)[0]) == text
+
+
 def test_licence_notices(spark):
     texts = ["x\nReleased under the MIT License.", "He lost his driving license yesterday.", None, "Licensed under CC BY-NC 4.0.", ""]
     got = {(r.doc_id, r.line, r.family) for r in licence_notices.licence_notices(documents(spark, texts)).collect()}
