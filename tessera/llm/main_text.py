@@ -2,7 +2,8 @@
 
 Each page scores its containers by the running text they hold, and votes for the best one as a *path*: the
 tags and classes from the root down, without numbers. The votes of a host's pages are added up in Spark, and
-every page is then read again at its host's winning path. A page that lacks this path keeps its own choice.
+every page is then read again at its host's winning path. A page that lacks this path, or has article text beside
+it, keeps its own choice.
 """
 
 from __future__ import annotations
@@ -169,21 +170,32 @@ def _best(parts: list[tuple[tuple[str, ...], bool, str]]) -> tuple[tuple[str, ..
 
     def merit(path: tuple[str, ...]) -> tuple:
         named = bool(path) and _is_article(path[-1]) and 2 * inside[path] >= total
-        return named, 10 * inside[path] >= 9 * total, len(path), inside[path]
+        return named, inside[path] == total, len(path), inside[path]
     best = max(sorted(inside), key=merit)
     return best, inside[best]
 
 
 def best_path(html: str | None) -> tuple[str, int] | None:
-    """The path of the container that holds the page's article, and the characters of running text in it."""
+    """The path of the container that holds the page's article, and the characters of running text in it.
+
+    That is an ``article`` or ``main`` with half of the running text, or else the innermost container with all of it:
+    a headline or lead may stand beside the container of the body.
+    """
     best = _best(_text_parts(html or ""))
     return ("/".join(best[0]), best[1]) if best else None
 
 
 def text_at(html: str | None, path: str | None) -> str:
-    """The page's text under ``path``; under its own best path where it has none or no text there."""
+    """The page's text under ``path``; under its own best path where it has none or no text there.
+
+    The page's own path also counts where ``path`` is no ``article`` or ``main`` and would leave out a part of it.
+    """
     parts = _text_parts(html or "")
     steps = tuple(path.split("/")) if path else ()
+    if steps and not _is_article(steps[-1]):
+        own = (_best(parts) or (steps,))[0]
+        if own[:len(steps)] != steps:
+            steps = own
     text = _joined(parts, steps)
     if not text and steps:
         text = _joined(parts, (_best(parts) or ((),))[0])

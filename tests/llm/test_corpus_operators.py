@@ -157,6 +157,15 @@ def test_names_of_surroundings_count_as_a_whole(page, text):
     assert main_text.text_at(page, main_text.best_path(page)[0]) == text
 
 
+def test_headline_beside_the_container_of_the_body(spark):
+    body = "<div class=text><p>" + "body " * 200 + "</p></div>"
+    with_headline = f"<body><div class=post><h1>Head</h1><p>Lead</p>{body}</div><ul><li><a href=/>home</a> | </li></ul></body>"
+    pages = [(1, with_headline), *((i, f"<body><div class=post>{body}</div></body>") for i in range(2, 5))]
+    rows = spark.createDataFrame([(i, "https://x.example/", html) for i, html in pages], "page_id int, url string, html string")
+    got = {r.page_id: r.text.split(" body")[0] for r in main_text.extract_main_text(rows).collect()}
+    assert got == {1: "Head Lead", 2: "body", 3: "body", 4: "body"}
+
+
 def test_licence_notices(spark):
     texts = ["x\nReleased under the MIT License.", "He lost his driving license yesterday.", None, "Licensed under CC BY-NC 4.0.", ""]
     got = {(r.doc_id, r.line, r.family) for r in licence_notices.licence_notices(documents(spark, texts)).collect()}
