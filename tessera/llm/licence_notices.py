@@ -1,6 +1,6 @@
 """Recognises licence notices with a trained paragraph classifier.
 
-A paragraph is a line of text. Its words and word pairs are the features of a sparse logistic regression that
+A paragraph is a line of text, or several lines that a notice is wrapped over. Its words and word pairs are the features of a sparse logistic regression that
 tells licence families apart and knows an *unknown* class for ordinary prose. The classifier is trained on the
 notices below, on parts of them and on sentences that merely speak of licences; its probabilities are calibrated
 on variants it has not seen. A prediction counts only if the paragraph also repeats enough of one of that
@@ -59,12 +59,18 @@ _OTHER_TEXTS = [
     "The university has a license to serve food", "The software was free of charge for a person with a ticket",
 ]
 
-#: Every notice uses one of these; a line without them cannot be confirmed, so it is unknown at once.
-_VOCABULARY = ("license", "licence", "redistribut", "permission", "rights reserved")
+#: Every notice uses one of these; a paragraph without them is unknown at once.
+_VOCABULARY = ("license", "licence", "redistribut", "permission", "reserved")
 
-#: Part of a notice's three-word sequences that a line must repeat.
+#: Part of a notice's three-word sequences that a paragraph must repeat.
 CONFIRMED_PART = 0.6
 
+#: Words of a notice that show, on both sides of a line break, that it goes on: five in a row, of which one may be
+#: changed. Fewer would also tie "... is" to a notice that starts on the next line with "Licensed under the".
+_TIES = ((0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+#: The same for notices of fewer than five words.
+_SHORT_TIE = (0, 1, 2)
+
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
@@ -133,15 +139,52 @@ def _speaks_of_licences(text: Column) -> Column:
     return reduce(or_, (low.contains(w) for w in _VOCABULARY))
 
 
+def _split_words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line, content)`` with one row per line; lines that a notice is wrapped over are one row, at the first."""
+    lines = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+
+    def edges(line: Column, number: Column) -> Column:      # only words near a line break can tie lines together
+        words = _split_words(line)
+        near = F.when(F.size(words) > 8, F.concat(F.slice(words, 1, 4), F.array(F.lit("")), F.slice(words, -4, 4))).otherwise(words)
+        return F.transform(near, lambda w: F.struct(w.alias("word"), number.alias("line")))
+
+    edged = lines.withColumn("edges", F.flatten(F.transform("lines", edges)))
+
+    def continued(tie: tuple[int, ...]) -> Column:
+        known = {" ".join(words[i + j] for j in tie) for notices in NOTICES.values() for words in map(_words, notices)
+                 if (len(words) < 5) == (tie == _SHORT_TIE) for i in range(len(words) - tie[-1])}
+
+        def at(i: Column, j: int) -> Column:
+            return F.get("edges", i + j)
+
+        def later_lines(_: Column, i: Column) -> Column:
+            tied = ((at(i, 0)["line"] < at(i, tie[-1])["line"])
+                    & F.concat_ws(" ", *(at(i, j)["word"] for j in tie)).isin(sorted(known)))
+            return F.when(tied, F.sequence(at(i, 0)["line"] + 1, at(i, tie[-1])["line"])).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform("edges", later_lines))
+
+    tied = edged.withColumn("continued", F.array_distinct(F.concat(*map(continued, (*_TIES, _SHORT_TIE)))))
+    first = tied.withColumn("first", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: ~F.array_contains("continued", i)))
+
+    def paragraph(line: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("first", i + 1), F.size("lines"))
+        return F.struct(line.alias("line"), F.array_join(F.slice("lines", line + 1, end - line), "\n").alias("content"))
+    return first.select("doc_id", F.inline(F.transform("first", paragraph)))
+
+
 def licence_notices(docs: DataFrame) -> DataFrame:
     """``(doc_id, line, family, probability)`` for every licence notice in ``docs(doc_id, text)``; lines count from 0.
 
+    A notice that is wrapped over several lines has the number of the first one.
     Null and empty texts have none. Repeated rows give repeated notices; other columns are ignored.
     """
     classes, weights = train_classifier()
-    lines = docs.filter(_speaks_of_licences(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.filter(F.split(F.lower("content"), "[^a-z0-9]+"), lambda w: w != "")
-    known = (lines.filter(_speaks_of_licences(F.col("content"))).withColumn("words", words).filter(F.size("words") > 0)
+    paragraphs = _paragraphs(docs.filter(_speaks_of_licences(F.col("text"))))
+    known = (paragraphs.filter(_speaks_of_licences(F.col("content"))).withColumn("words", _split_words(F.col("content"))).filter(F.size("words") > 0)
                   .withColumn("features", F.array_distinct(F.concat("words", F.when(F.size("words") > 1, _sequences(F.col("words"), 2))
                                                                              .otherwise(F.array().cast("array<string>"))))))
     # The model has a fixed number of features, so it fits into the expression.

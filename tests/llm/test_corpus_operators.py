@@ -172,6 +172,19 @@ def test_licence_notices(spark):
     assert got == {(0, 1, "MIT"), (3, 0, "CC-BY-NC")}
 
 
+def test_wrapped_licence_notices(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+           "following conditions\n# are met:")
+    gpl = ("This program is free software: you can redistribute it and/or\nchange it under the terms of the GNU General Public\n"
+           "License as published by the Free Software Foundation")
+    texts = [f"Title\n\n{bsd}\nend", gpl, "All rights\nreserved.", "\n".join("Released under the MIT License".split()),
+             "Released under the MIT License\nLicensed under the MIT License\nAll rights reserved",
+             "Nobody knows what it is\nLicensed under the MIT License"]
+    got = sorted((r.doc_id, r.line, r.family) for r in licence_notices.licence_notices(documents(spark, texts)).collect())
+    assert got == [(0, 2, "BSD"), (1, 0, "GPL"), (2, 0, "Reserved"), (3, 0, "MIT"), (4, 0, "MIT"), (4, 1, "MIT"), (4, 2, "Reserved"),
+                   (5, 1, "MIT")]
+
+
 def insults() -> tuple[list[str], list[int]]:
     """400 texts, every fourth with made-up insults of varying endings, and their labels."""
     rng = random.Random(9)
