@@ -62,7 +62,8 @@ def store_index(index: SearchIndex, path: str) -> SearchIndex:
 
     The field statistics are written last, so their presence marks a complete index.
     """
-    (index.postings.repartition("field").sortWithinPartitions("field", "term", index.id_col)
+    order = ["field", "term", index.id_col]
+    (index.postings.repartitionByRange(*order).sortWithinPartitions(*order)
           .write.mode("overwrite").partitionBy("field").parquet(f"{path}/postings"))
     index.docs.write.mode("overwrite").partitionBy("field").parquet(f"{path}/docs")
     index.terms.write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms")

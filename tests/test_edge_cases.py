@@ -11,7 +11,7 @@ from tessera.functions.keys import surrogate_key, vault_hash
 from tessera.operators.aggregations import histogram, range_buckets, salted_aggregate
 from tessera.operators.edits import delete_where, patch_rows, upsert_rows
 from tessera.operators.joins import point_in_time_join
-from tessera.operators.search import build_index, match_phrase, match_terms, query_terms
+from tessera.operators.search import build_index, match_phrase, match_terms, query_terms, store_index
 from tessera.operators.warehouse import incremental_append, scd2_dimension, snapshot_scd2
 from tessera.operators.windows import dense_row_ids
 from tessera.plans.shop import basket_elements
@@ -230,3 +230,16 @@ def test_partition_rewrite_leaves_untouched_partitions_alone(spark, scratch):
     after = sorted((r.k, r.n, r.kind) for r in spark.read.schema(schema).parquet(table).collect())
     assert after == [(1, 11, "b"), (2, 12, "b"), (3, 3, "c")]
     assert {p: os.path.getmtime(p) for p in glob.glob(f"{table}/kind=c/*.parquet")} == untouched
+
+
+def test_postings_of_one_field_have_several_writers(spark, scratch):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("all"), F.col("id")).alias("body"))
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"      # would join the few rows of this test
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        index = store_index(build_index(docs, "doc_id", ["body"]), scratch)
+    finally:
+        spark.conf.set(adaptive, before)
+    rows = [r["count"] for r in index.postings.filter("term = 'all'").groupBy(F.input_file_name()).count().collect()]
+    assert len(rows) > 1 and sum(rows) == 200
