@@ -40,7 +40,7 @@ def extract_int(c: str | Column, pattern: str, default: int | None = None, group
 
 def blank_to_null(c: str | Column) -> Column:
     """Text without surrounding white space of any kind, with empty or blank text as null."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = F.btrim(_col(c), F.lit(" \t\n\r\f\x0b"))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

@@ -1,4 +1,4 @@
-"""Dimensional-model operators: deduplicated type-2 dimensions, incremental loads, snapshots, publishing."""
+"""Dimensional-model operators: deduplicated type-2 dimensions, incremental loads, snapshots."""
 
 from __future__ import annotations
 
@@ -92,26 +92,6 @@ def append_new_versions(log: DataFrame, key: Sequence[str], ts: str, tiebreak: S
     return latest.withColumns(changes).select(*log.columns)
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publishes a result: a temp view, or with ``path`` a replaced Parquet table plus a view over it."""
-    if path is None:
-        df.createOrReplaceTempView(name)
-        return df
-    spark = df.sparkSession
-    if partition_by:
-        # Cluster rows by partition value with an explicit writer count, so each partition folder
-        # gets few files and adaptive execution does not merge the writers into one task.
-        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        writer = df.repartition(writers, *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(path)
-    out = spark.read.schema(df.schema).parquet(path) if not partition_by else \
-        spark.read.parquet(path).select(*df.columns)
-    out.createOrReplaceTempView(name)
-    return out
-
-
 def snapshot_scd2(history: DataFrame | None, current: DataFrame, key: str, updated_at: str, run_ts: Column,
                   valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """One snapshot run over a full extract: history rows with ``[valid_from, valid_to)``, open rows null-ended.

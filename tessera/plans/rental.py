@@ -25,8 +25,9 @@ from tessera.operators.quality import (
     quality_report,
 )
 from tessera.operators.relational import drop_copies
-from tessera.operators.warehouse import incremental_append, materialize, snapshot_scd2
+from tessera.operators.warehouse import incremental_append, snapshot_scd2
 from tessera.session import fresh_path
+from tessera.sources.tables import replace_table
 
 LISTINGS_SCHEMA = ("listing_id bigint, name string, listing_url string, room_type string, minimum_nights int, "
                    "host_id bigint, price string, created_at timestamp_ntz, updated_at timestamp_ntz, "
@@ -152,7 +153,7 @@ def rental_hosts_cleansed(spark: SparkSession, base_dir: str) -> DataFrame:
 def rental_listings_with_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing dimension enriched with host details, published as a replaced table."""
     dim = listings_with_hosts(rental_listings_cleansed(spark, base_dir), rental_hosts_cleansed(spark, base_dir))
-    return materialize(dim, "dim_listings_w_hosts", fresh_path(spark, "dim_listings_w_hosts"))
+    return replace_table(dim, "dim_listings_w_hosts")
 
 
 def review_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def fullmoon_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review mart flagging reviews written the day after a full moon, written as a replaced table."""
     moons = spark.read.parquet(f"{base_dir}/moon_dates.parquet")
     mart = fullmoon_flagged(review_fact(spark, base_dir), moons)
-    return materialize(mart, "mart_fullmoon_reviews", fresh_path(spark, "mart_fullmoon_reviews"))
+    return replace_table(mart, "mart_fullmoon_reviews")
 
 
 def fullmoon_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pizza-shop star schema: type-2 product and user dimensions, basket lines, point-in-time order facts.
+"""Shop star schema: type-2 product and user dimensions, basket lines, point-in-time order facts.
 
 Inputs are three change logs: ``shop_products`` and ``shop_users`` (one row per version) and
 ``shop_orders`` (an order with a JSON basket ``items``). The flat fact answers "what was ordered,
@@ -13,9 +13,9 @@ do not recompute the plan.
 
 from __future__ import annotations
 
-import math
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import surrogate_key
@@ -26,12 +26,13 @@ from tessera.operators.warehouse import (
     append_new_versions,
     incremental_append,
     latest_version,
-    materialize,
     scd2_dimension,
 )
 from tessera.operators.relational import drop_copies
+from tessera.operators.quality import RowCheck, check_relationship, check_unique, quality_report
 from tessera.operators.windows import dense_row_ids
 from tessera.session import fresh_path
+from tessera.sources.tables import append_newer, append_table, create_database, replace_table
 
 ORDERS_SCHEMA = "order_id bigint, user_id bigint, items string, created_at timestamp_ntz"
 PRODUCTS_SCHEMA = ("product_id bigint, name string, description string, price double, category string, "
@@ -166,27 +167,27 @@ def order_fact_nested(orders: DataFrame, products: DataFrame, users: DataFrame)
 # ----------------------------------------------------------------------------- jobs
 
 def shop_dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 product dimension, replaced as a stored table on each run."""
+    """Type-2 product dimension; each run replaces the table ``dim_products``."""
     dim = dim_products(read_products(spark, base_dir))
-    return materialize(dim, "dim_products", fresh_path(spark, "dim_products"))
+    return replace_table(dim, "dim_products")
 
 
 def shop_dim_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 user dimension, replaced as a stored table on each run."""
+    """Type-2 user dimension; each run replaces the table ``dim_users``."""
     dim = dim_users(read_users(spark, base_dir))
-    return materialize(dim, "dim_users", fresh_path(spark, "dim_users"))
+    return replace_table(dim, "dim_users")
 
 
 def shop_order_lines_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat point-in-time order fact, written as a table."""
+    """Flat point-in-time order fact; each run replaces the table ``fct_orders``."""
     fact = order_fact_flat(read_orders(spark, base_dir), read_products(spark, base_dir), read_users(spark, base_dir))
-    return materialize(fact, "fct_orders", fresh_path(spark, "fct_orders"))
+    return replace_table(fact, "fct_orders")
 
 
 def shop_order_nested_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nested order fact, written partitioned by order date."""
+    """Nested order fact; each run replaces the table ``fct_orders_nested``, partitioned by order date."""
     fact = order_fact_nested(read_orders(spark, base_dir), read_products(spark, base_dir), read_users(spark, base_dir))
-    return materialize(fact, "fct_orders_nested", fresh_path(spark, "fct_orders_nested"), partition_by=["order_date"])
+    return replace_table(fact, "fct_orders_nested", partition_by=["order_date"])
 
 
 def shop_current_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,24 +216,30 @@ def shop_order_details(spark: SparkSession, base_dir: str) -> DataFrame:
                       "price", "quantity", "created_at")
 
 
+def lines_by_run(spark: SparkSession, base_dir: str, runs: int) -> DataFrame:
+    """The flat fact's lines with the number of the run that first sees their order, stored.
+
+    Orders arrive by ``order_id``; run k of ``runs`` sees the first ceil(k * N / runs) distinct ones.
+    """
+    orders = read_orders(spark, base_dir)
+    run = F.floor((F.col("_seq") - 1) * runs / orders.count()).cast("int") + 1
+    numbered = dense_row_ids(orders.select("order_id"), [F.col("order_id").asc()], id_col="_seq").select("order_id", run.alias("run"))
+    lines = order_fact_flat(orders, read_products(spark, base_dir), read_users(spark, base_dir)).join(numbered, "order_id")
+    path = fresh_path(spark, "fct_orders_by_run")
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def shop_fact_incremental_runs(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:
     """Replays ``runs`` incremental loads of the flat fact with a strict ``created_at`` high-water mark.
 
     Run k sees the first ceil(k * N / runs) distinct orders in ``order_id`` order. Late orders,
     whose time is not above the mark when they first appear, are never loaded.
     """
-    orders = read_orders(spark, base_dir)
-    numbered = dense_row_ids(orders.select("order_id"), [F.col("order_id").asc()], id_col="_seq")
-    n = orders.count()
-    lines = (order_fact_flat(orders, read_products(spark, base_dir), read_users(spark, base_dir))
-             .join(numbered, "order_id"))
-    staged_path = fresh_path(spark, "fct_orders_staged")
-    lines.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = lines_by_run(spark, base_dir, runs)
     target = fresh_path(spark, "fct_orders_incremental")
     for k in range(1, runs + 1):
-        seen = math.ceil(k * n / runs)
-        visible = staged.filter(F.col("_seq") <= seen).select(*FLAT_FACT_COLUMNS)
+        visible = staged.filter(F.col("run") <= k).select(*FLAT_FACT_COLUMNS)
         incremental_append(visible, target, "created_at", strict=True, extra={"run": F.lit(k).cast("int")})
     return spark.read.parquet(target).select(*FLAT_FACT_COLUMNS, "run")
 
@@ -269,6 +276,104 @@ def shop_daily_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
 
 
+def data_tests(products: DataFrame, users: DataFrame, facts: DataFrame) -> DataFrame:
+    """Failures per declared test of the three published tables; test names begin with the table's name."""
+    return quality_report(
+        [(products, [RowCheck("dim_products_product_key_not_null", F.col("product_key").isNull())]),
+         (users, [RowCheck("dim_users_user_key_not_null", F.col("user_key").isNull())]),
+         (facts, [RowCheck(f"fct_orders_{key}_not_null", F.col(key).isNull()) for key in ("order_key", "product_key", "user_key")])],
+        [("dim_products_product_key_unique", check_unique(products, ["product_key"])),
+         ("dim_users_user_key_unique", check_unique(users, ["user_key"])),
+         ("fct_orders_order_key_unique", check_unique(facts, ["order_key"])),
+         ("fct_orders_product_key_relationship", check_relationship(facts, "product_key", products, "product_key")),
+         ("fct_orders_user_key_relationship", check_relationship(facts, "user_key", users, "user_key"))])
+
+
+def shop_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Builds the dimensions and the flat fact and reports the failures of each declared test."""
+    return data_tests(shop_dim_products(spark, base_dir), shop_dim_users(spark, base_dir), shop_order_lines_fact(spark, base_dir))
+
+
+WAREHOUSE_TABLES = ["dim_products", "dim_users", "fct_orders"]
+
+
+def load_warehouse(orders: DataFrame, products: DataFrame, users: DataFrame, database: str) -> DataFrame:
+    """One run of the shop warehouse in ``database``: ``(table_name, rows, failed_tests)`` of its three tables.
+
+    Both dimensions are replaced, and the fact takes the lines later than its latest one. Failing tests are reported and
+    stop nothing. A run over data that was loaded before leaves all rows as they are.
+    """
+    spark = orders.sparkSession
+    create_database(spark, database)
+    replace_table(dim_products(products), f"{database}.dim_products")
+    replace_table(dim_users(users), f"{database}.dim_users")
+    append_newer(order_fact_flat(orders, products, users), f"{database}.fct_orders", "created_at")
+    tables = {name: spark.table(f"{database}.{name}") for name in WAREHOUSE_TABLES}
+    sizes = None
+    for name, table in tables.items():
+        size = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        sizes = size if sizes is None else sizes.union(size)
+    tests = data_tests(*tables.values()).filter("status = 'fail'")
+    failed = tests.join(sizes.select("table_name"), F.col("test_name").startswith(F.concat("table_name", F.lit("_"))))
+    per_table = failed.groupBy("table_name").agg(F.count(F.lit(1)).cast("int").alias("failed_tests"))
+    return sizes.join(per_table, "table_name", "left").select("table_name", "rows", F.coalesce("failed_tests", F.lit(0)).alias("failed_tests"))
+
+
+def shop_warehouse_run(spark: SparkSession, base_dir: str, database: str | None = None, until: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Runs the shop warehouse twice as its data grows: first on rows created before ``until``, then on all rows.
+
+    One row per run and table. ``database`` names the warehouse to load; by default a new one is made, so that the first
+    run is a first load.
+    """
+    database = database or f"shop_{uuid.uuid4().hex[:12]}"
+    inputs = [read_orders(spark, base_dir), read_products(spark, base_dir), read_users(spark, base_dir)]
+    report = fresh_path(spark, "shop_warehouse_report")
+    for run, seen in ((1, F.col("created_at") < ntz(until)), (2, F.lit(True))):
+        result = load_warehouse(*[df.filter(seen) for df in inputs], database)
+        result.select(F.lit(run).alias("run"), "*").write.mode("append").parquet(report)
+    return spark.read.parquet(report)
+
+
+def missing_orders(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of ``facts`` whose order has no line in ``stored``, each as often as it occurs."""
+    return facts.join(stored.select("order_id").distinct(), "order_id", "left_anti").select(*facts.columns)
+
+
+def incremental_result(lines: DataFrame) -> DataFrame:
+    """What incremental loads of ``lines`` leave in the fact, without replaying them one by one.
+
+    ``run`` numbers the load that saw a line first. A line is stored unless an earlier load saw one created at the same
+    time or later, so the latest time of each load, one row per load, decides.
+    """
+    latest = lines.groupBy("run").agg(F.max("created_at").alias("_latest"))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("run", F.max("_latest").over(earlier).alias("_mark"))
+    return lines.join(marks, "run").filter(F.col("_mark").isNull() | (F.col("created_at") > F.col("_mark"))).drop("_mark")
+
+
+def shop_fact_late_backfill(spark: SparkSession, base_dir: str, runs: int = 100) -> DataFrame:
+    """Repairs the fact that ``runs`` incremental loads left incomplete, and returns the lines it appended.
+
+    Late orders, created no later than lines already stored, were never loaded. All lines of the missing orders are
+    appended; stored lines stay as they are, and a second repair finds nothing to append.
+    """
+    lines = lines_by_run(spark, base_dir, runs)
+    name = f"fct_orders_{uuid.uuid4().hex[:12]}"
+    append_table(incremental_result(lines).select(*FLAT_FACT_COLUMNS), name)
+    return repair_fact(lines.select(*FLAT_FACT_COLUMNS), name)
+
+
+def repair_fact(facts: DataFrame, name: str) -> DataFrame:
+    """Appends to the stored fact ``name`` the lines of all its missing orders; returns these lines."""
+    spark = facts.sparkSession
+    # Written first, so that what is returned does not change when the fact grows.
+    path = fresh_path(spark, "fct_orders_repair")
+    missing_orders(facts, spark.table(name)).write.parquet(path)
+    repair = spark.read.schema(facts.schema).parquet(path)
+    append_table(repair, name)
+    return repair
+
+
 # ----------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _PRODUCT_DIM_CTE = """
@@ -374,3 +479,46 @@ SELECT order_id, user_id,
        created_at, CAST(created_at AS DATE) AS order_date
 FROM l GROUP BY order_id, user_id, created_at
 """
+
+_REPLAYED_RUNS = 100
+
+LATE_BACKFILL_SQL = f"""
+WITH lines AS ({ORDER_LINES_FACT_SQL}),
+seq AS (SELECT order_id, row_number() OVER (ORDER BY order_id) AS s, count(*) OVER () AS n FROM (SELECT DISTINCT order_id FROM shop_orders)),
+seen AS (SELECT lines.*, (s - 1) * {_REPLAYED_RUNS} // n + 1 AS run FROM lines JOIN seq USING (order_id)),
+latest AS (SELECT run, max(created_at) AS t FROM seen GROUP BY run)
+SELECT order_key, product_key, user_key, order_id, user_id, product_id, quantity, created_at FROM seen
+WHERE created_at <= (SELECT max(t) FROM latest WHERE latest.run < seen.run)
+"""
+
+DATA_TESTS_SQL = f"""
+WITH {_PRODUCT_DIM_CTE}, {_USER_DIM_CTE}, fact AS ({ORDER_LINES_FACT_SQL}),
+t AS (
+  SELECT 'dim_products_product_key_not_null' AS test_name, count(*) FILTER (product_key IS NULL) AS failures FROM dim_p
+  UNION ALL SELECT 'dim_users_user_key_not_null', count(*) FILTER (user_key IS NULL) FROM dim_u
+  UNION ALL SELECT 'fct_orders_order_key_not_null', count(*) FILTER (order_key IS NULL) FROM fact
+  UNION ALL SELECT 'fct_orders_product_key_not_null', count(*) FILTER (product_key IS NULL) FROM fact
+  UNION ALL SELECT 'fct_orders_user_key_not_null', count(*) FILTER (user_key IS NULL) FROM fact
+  UNION ALL SELECT 'dim_products_product_key_unique', count(*) FROM (SELECT product_key FROM dim_p GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_users_user_key_unique', count(*) FROM (SELECT user_key FROM dim_u GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_orders_order_key_unique', count(*) FROM (SELECT order_key FROM fact GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_orders_product_key_relationship', count(*) FROM fact WHERE product_key NOT IN (SELECT product_key FROM dim_p)
+  UNION ALL SELECT 'fct_orders_user_key_relationship', count(*) FROM fact WHERE user_key NOT IN (SELECT user_key FROM dim_u))
+SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""
+
+
+def _created_before(sql: str, until: str) -> str:
+    """``sql`` over the rows of the shop's tables created before ``until``."""
+    for table in ("shop_products", "shop_users", "shop_orders"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE created_at < TIMESTAMP '{until}')")
+    return sql
+
+
+WAREHOUSE_RUN_SQL = " UNION ALL ".join(
+    _created_before(f"""
+SELECT {run} AS run, table_name, rows, CAST((SELECT count(*) FROM ({DATA_TESTS_SQL}) WHERE status = 'fail' AND starts_with(test_name, table_name)) AS INTEGER)
+FROM (SELECT 'dim_products' AS table_name, count(*) AS rows FROM ({DIM_PRODUCTS_SQL})
+      UNION ALL SELECT 'dim_users', count(*) FROM ({DIM_USERS_SQL})
+      UNION ALL SELECT 'fct_orders', count(*) FROM ({ORDER_LINES_FACT_SQL}))
+""", until) for run, until in ((1, "2025-07-01"), (2, "2200-01-01")))
