@@ -72,10 +72,10 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a write job committed a table at ``path`` (its ``_SUCCESS`` marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder lies at ``path``, in any store that Spark reads."""
     try:
-        spark.read.text(f"{path}/_SUCCESS").schema
+        spark.read.schema("value string").text(path)
         return True
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -83,6 +83,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write job committed a table at ``path`` (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint under the shared folder; survives executor loss, unlike a local one."""
     storage_root(df.sparkSession)

@@ -17,12 +17,13 @@ def bucket_of(value: Column, buckets: int) -> Column:
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: dict[str, Column], sort_by: Sequence[str] = (),
-                      mode: str = "errorifexists", max_records_per_file: int | None = None) -> None:
+                      mode: str = "errorifexists", max_records_per_file: int | None = None, spread: Sequence[Column] = ()) -> None:
     """Writes ``df`` partitioned by derived columns (identity, day, month or ``bucket(n, col)``).
 
     Rows are first clustered by the partition values so each output partition is written by few
     tasks (few files), then sorted within files by ``sort_by`` so Parquet row-group statistics
-    prune well.
+    prune well. Rows of one partition that differ in ``spread`` may go to different tasks; it divides
+    large partitions, for example by ranges of an id.
     """
     out = df.withColumns(partitions)
     keys = list(partitions)
@@ -30,7 +31,7 @@ def write_partitioned(df: DataFrame, path: str, partitions: dict[str, Column], s
     # which would then create every partition's file one after another.
     spark = df.sparkSession
     writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    out = out.repartition(writers, *keys).sortWithinPartitions(*keys, *sort_by)
+    out = out.repartition(writers, *keys, *spread).sortWithinPartitions(*keys, *sort_by)
     # Task commits move their files into place directly, so job commit does not rename every file
     # of a many-partition table one by one.
     writer = out.write.mode(mode).partitionBy(*keys).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
@@ -74,7 +75,7 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: str, partition_co
     name = register_table(spark, path, schema, [partition_col])
     view = f"v_{uuid.uuid4().hex[:12]}"
     new_rows.createOrReplaceTempView(view)
-    data_cols = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] != partition_col]
+    data_cols = [c for c in spark.table(name).columns if c != partition_col]
     cols = ", ".join(f"`{c}`" for c in data_cols)
     for value in touched:
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = {_sql_text(value)}) "
