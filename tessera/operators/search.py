@@ -5,7 +5,12 @@ Index tables (all keyed by ``field``):
 - ``postings``  (field, term, doc id, tf, positions, field_length), written partitioned by field
   and sorted by term, so a query's ``term IN (...)`` filter skips row groups.
 - ``docs``      (field, doc id, field_length) for every document whose field is not null.
-- ``fields``    (field, n_docs, avgdl) and ``terms`` (field, term, df).
+- ``fields``    (field, n_docs, total_length, avgdl) and ``terms`` (field, term, df).
+
+A stored index consists of segments. New documents form a segment of their own, and what was stored
+before stays untouched. Counts of documents, lengths and terms add up over the segments, so scores
+equal those of an index built in one go. A segment counts once its field statistics, which are
+written last, are there.
 
 A query filters postings by its few terms, joins the (small, broadcast) statistics of those
 terms, aggregates per document once, and ranks the hits with a distributed numbering.
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
 from tessera.operators.windows import dense_row_ids
+from tessera.session import path_exists
 
 K1 = 1.2
 B = 0.75
@@ -52,40 +58,58 @@ def build_index(df: DataFrame, id_col: str, text_fields: Sequence[str]) -> Searc
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.sort_array(F.collect_list(F.col("_pos").cast("int"))).alias("positions"),
         F.first("field_length").alias("field_length"))
-    fields = docs.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("field_length").alias("avgdl"))
+    fields = docs.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("field_length").alias("total_length"),
+                                       F.avg("field_length").alias("avgdl"))
     terms = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     return SearchIndex(postings, docs, fields, terms, id_col)
 
 
-def store_index(index: SearchIndex, path: str) -> SearchIndex:
-    """Writes the index tables under ``path`` and returns the index read back from storage.
-
-    The field statistics are written last, so their presence marks a complete index.
-    """
+def _store_segment(index: SearchIndex, path: str, segment: int) -> None:
     order = ["field", "term", index.id_col]
     (index.postings.repartitionByRange(*order).sortWithinPartitions(*order)
-          .write.mode("overwrite").partitionBy("field").parquet(f"{path}/postings"))
-    index.docs.write.mode("overwrite").partitionBy("field").parquet(f"{path}/docs")
-    index.terms.write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms")
-    index.fields.write.mode("overwrite").parquet(f"{path}/fields")
+          .write.mode("overwrite").partitionBy("field").parquet(f"{path}/postings/segment={segment}"))
+    index.docs.write.mode("overwrite").partitionBy("field").parquet(f"{path}/docs/segment={segment}")
+    index.terms.write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms/segment={segment}")
+    index.fields.write.mode("overwrite").parquet(f"{path}/fields/segment={segment}")
+
+
+def store_index(index: SearchIndex, path: str) -> SearchIndex:
+    """Writes the index as the first segment under ``path`` and returns it read back from storage."""
+    _store_segment(index, path, 1)
     return open_index(index.postings.sparkSession, path, index.id_col)
 
 
+def extend_index(df: DataFrame, path: str, id_col: str, text_fields: Sequence[str]) -> SearchIndex:
+    """Adds the documents of ``df`` that the index under ``path`` does not hold yet, as a new segment.
+
+    Documents are known by their id; one that is indexed stays as it is. Without new documents, nothing is written.
+    """
+    spark = df.sparkSession
+    index = open_index(spark, path, id_col)
+    new = df.join(index.docs.select(id_col).distinct(), id_col, "left_anti")
+    if new.filter(" or ".join(f"`{f}` is not null" for f in text_fields)).isEmpty():
+        return index
+    _store_segment(build_index(new, id_col, text_fields), path, max(_segments(spark, path)) + 1)
+    return open_index(spark, path, id_col)
+
+
+def _segments(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete segments."""
+    return [r.segment for r in spark.read.parquet(f"{path}/fields").select("segment").distinct().collect()]
+
+
 def try_open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex | None:
     """The complete index stored at ``path``, or None when there is none."""
-    try:
-        spark.read.parquet(f"{path}/fields").schema
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return open_index(spark, path, id_col)
+    return open_index(spark, path, id_col) if path_exists(spark, f"{path}/fields/segment=1/_SUCCESS") else None
 
 
 def open_index(spark: SparkSession, path: str, id_col: str) -> SearchIndex:
-    """The index tables stored under ``path``."""
-    return SearchIndex(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/docs"),
-                       spark.read.parquet(f"{path}/fields"), spark.read.parquet(f"{path}/terms"), id_col)
+    """The index under ``path`` with the statistics of all its complete segments; ``postings`` tell their segment."""
+    segments = _segments(spark, path)
+    postings, docs, fields, terms = (spark.read.parquet(f"{path}/{name}").filter(F.col("segment").isin(segments))
+                                     for name in ("postings", "docs", "fields", "terms"))
+    fields = fields.groupBy("field").agg(F.sum("n_docs").alias("n_docs"), (F.sum("total_length") / F.sum("n_docs")).alias("avgdl"))
+    return SearchIndex(postings, docs, fields, terms.groupBy("field", "term").agg(F.sum("df").alias("df")), id_col)
 
 
 def query_terms(spark: SparkSession, text: str) -> list[str]:

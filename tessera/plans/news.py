@@ -10,6 +10,7 @@ from tessera.operators.search import (
     SearchIndex,
     best_field,
     build_index,
+    extend_index,
     match_phrase,
     match_terms,
     query_terms,
@@ -19,11 +20,11 @@ from tessera.operators.search import (
     try_open_index,
 )
 from tessera.operators.relational import drop_copies
-from tessera.session import input_fingerprint, storage_root
+from tessera.session import fresh_path, input_fingerprint, storage_root
 
 TEXT_FIELDS = ["headline", "short_description"]
 # Layout version of the stored index; a change of layout gets a new location instead of reusing old files.
-INDEX_FORMAT = 1
+INDEX_FORMAT = 2
 ID = "article_id"
 
 
@@ -52,6 +53,17 @@ def news_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return index.postings.select("field", "term", ID, "tf", "positions", "field_length")
 
 
+def news_index_refresh(spark: SparkSession, base_dir: str, first_until: str = "2025-07-01", then_from: str = "2025-06-01") -> DataFrame:
+    """The postings after the index of the articles before ``first_until`` received those dated ``then_from`` or later.
+
+    ``run`` tells which of the two runs added an article. Articles that both runs receive are indexed once.
+    """
+    articles, path = read_articles(spark, base_dir), fresh_path(spark, "news_index")
+    store_index(build_index(articles.filter(F.col("date") < first_until), ID, TEXT_FIELDS), path)
+    index = extend_index(articles.filter(F.col("date") >= then_from), path, ID, TEXT_FIELDS)
+    return index.postings.select("field", "term", ID, "tf", "positions", "field_length", F.col("segment").cast("int").alias("run"))
+
+
 def _any(spark, index, field, text, min_match=1):
     return match_terms(index, field, query_terms(spark, text), min_match)
 
@@ -235,3 +247,8 @@ SELECT field, term, article_id, CAST(count(*) AS INTEGER) AS tf, list(CAST(pos A
        CAST(any_value(dl) AS INTEGER) AS field_length
 FROM t GROUP BY field, term, article_id
 """
+
+INDEX_REFRESH_SQL = f"""
+SELECT p.*, CASE WHEN a.date < DATE '2025-07-01' THEN 1 ELSE 2 END AS run
+FROM ({POSTINGS_SQL}) p JOIN (SELECT article_id, any_value(date) AS date FROM news_articles GROUP BY article_id) a USING (article_id)
+"""
