@@ -24,13 +24,16 @@ _DROPPED = frozenset("nav header footer aside form menu dialog button select opt
 #: Elements whose content is not markup.
 _RAW = frozenset("script style noscript template iframe textarea title svg".split())
 #: Names of adverts, consent banners and reader comments, which are no article however long they are.
-_FOREIGN = r"ads?|adverts?|advertisements?|sponsored|cookies?|consent|gdpr|comments?|replies|respond|disqus"
+_FOREIGN = (r"ads?|adslots?|adunits?|adsbygoogle|adverts?|advertisements?|advertising|sponsors?|sponsored|promoted|taboola|outbrain|"
+            r"cookies?|consent|gdpr|comments?|commentlist|replies|respond|disqus")
 #: Names of what surrounds an article. Page layouts use some of them for the article's own container too.
 _AROUND = (r"promos?|banners?|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|widgets?|footers?|headers?|masthead|"
            r"notices?|alerts?|popups?|modal|overlay|newsletters?|subscribe|subscription|signup|login|share|sharing|social|"
            r"related|recommended|pagination|pager|search|contentinfo|complementary")
 #: What may stand beside them in a name: ``site-footer`` is a footer, but ``has-sidebar`` is no sidebar.
-_NEUTRAL = r"site|global|top|bottom|left|right|main|primary|secondary|area|bar|box|block|container|list|links?|buttons?|posts|articles|[\dx]+"
+_NEUTRAL = (r"site|global|page|top|bottom|left|right|main|primary|secondary|inner|outer|inline|mobile|desktop|google|users?|readers?|area|bar|box|"
+            r"block|container|content|wrap|wrapper|holder|slot|unit|zone|region|section|module|panel|rail|group|row|column|thread|feed|form|item|"
+            r"list|links?|buttons?|posts|articles|[\dx]+")
 
 
 def _whole_name(words: str, beside: str) -> re.Pattern:
@@ -51,6 +54,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)(
 _NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _DIGITS = re.compile(r"\d+")
 _LETTER = re.compile(r"\w")
+#: Where a word begins in a name like ``adSlot``.
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 def _surroundings(name: str, rest: str) -> str | None:
@@ -64,6 +69,7 @@ def _surroundings(name: str, rest: str) -> str | None:
         if m[1].lower() == "id" and (name in _HEADINGS or name == "section"):
             labels = labels if name == "section" and labels == ["comments"] else []
         for label in labels:
+            label = _HUMP.sub("-", label)
             if _FOREIGN_NAME.fullmatch(label):
                 return "foreign"
             if _AROUND_NAME.fullmatch(label):
@@ -110,7 +116,8 @@ def _marked_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple
             close = re.compile(f"</{re.escape(name)}[^>]*+>", re.I).search(html, at)
             at = close.end() if close else length
             continue
-        kind = "foreign" if name in _DROPPED and name != "form" else None
+        own_header = name == "header" and any(map(_is_article, path))      # it has the headline
+        kind = "foreign" if name in _DROPPED and name != "form" and not own_header else None
         if not kind and name not in ("html", "body"):
             kind = (_surroundings(name, rest) if rest else None) or ("around" if name == "form" else None)
         if kind and (rest.endswith("/") or name in ("img", "input", "br", "hr", "meta", "link")):
@@ -123,7 +130,8 @@ def _marked_parts(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple
             marks = (*marks, (at, path))
         if name in _CONTAINERS:
             classes = next((m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(rest) if m[1].lower() == "class"), "") if rest else ""
-            path = (*path, ".".join([name, *sorted(_DIGITS.sub("", classes).split())]))
+            # Articles side by side are one text, whatever their classes.
+            path = (*path, name if name in _ARTICLES else ".".join([name, *sorted(_DIGITS.sub("", classes).split())]))
 
 
 def _is_article(step: str) -> bool:
@@ -170,7 +178,7 @@ def _best(parts: list[tuple[tuple[str, ...], bool, str]]) -> tuple[tuple[str, ..
 
     def merit(path: tuple[str, ...]) -> tuple:
         named = bool(path) and _is_article(path[-1]) and 2 * inside[path] >= total
-        return named, inside[path] == total, len(path), inside[path]
+        return named, inside[path], len(path)
     best = max(sorted(inside), key=merit)
     return best, inside[best]
 
@@ -178,8 +186,8 @@ def _best(parts: list[tuple[tuple[str, ...], bool, str]]) -> tuple[tuple[str, ..
 def best_path(html: str | None) -> tuple[str, int] | None:
     """The path of the container that holds the page's article, and the characters of running text in it.
 
-    That is an ``article`` or ``main`` with half of the running text, or else the innermost container with all of it:
-    a headline or lead may stand beside the container of the body.
+    That is the ``article`` or ``main`` with the most running text, if it is half of the page's, or else the innermost
+    container with all of it: a headline or lead may stand beside the container of the body.
     """
     best = _best(_text_parts(html or ""))
     return ("/".join(best[0]), best[1]) if best else None

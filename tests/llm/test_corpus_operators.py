@@ -157,6 +157,32 @@ def test_names_of_surroundings_count_as_a_whole(page, text):
     assert main_text.text_at(page, main_text.best_path(page)[0]) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<main><h1>Head</h1><article><p>The body itself</p></article></main><div>Copyright line</div>", "Head The body itself"),
+    ("<body><article class=lead><p>One</p></article><article class=body><p>Two</p></article><div>x</div></body>", "One Two"),
+    ("<article><header><h1>Head</h1></header><p>Body</p><footer>by line</footer></article><div>x</div>", "Head Body"),
+    ("<div id=page><div class='page-header'>Site</div><div class=post><h2>Head</h2><p>The body itself</p></div><div class=page-footer>c</div></div>",
+     "Head The body itself"),
+    ("<main><section><h2>One</h2><p>a</p></section><section><h2>Two</h2><p>b</p></section></main>", "One a Two b"),
+    ("<table><tr><td class=sidebar>menu</td><td><h1>Head</h1><p>The body itself</p></td></tr></table>", "Head The body itself"),
+    ("<main><p>Lead</p><div><article><p>Body</p></article></div><aside>more</aside></main><p>c</p>", "Lead Body"),
+    ("<article><p>One</p><figure><img src=x><figcaption>A picture</figcaption></figure><p>Two</p></article>", "One A picture Two"),
+    ("<body><h1>Head</h1><p>Body, with <a href=x>a link</a> in it</p><ul><li><a href=/>home</a></li></ul></body>", "Head Body, with a link in it home"),
+    ("<div role=main><h1>Head</h1><div><p>Body</p></div></div><div role=contentinfo>end</div>", "Head Body"),
+    ("<article><p>One</p><blockquote>Quote</blockquote><pre>code  x</pre></article><nav>m</nav>", "One Quote code x"),
+])
+def test_layouts_of_articles(page, text):
+    assert main_text.text_at(page, main_text.best_path(page)[0]) == text
+
+
+@pytest.mark.parametrize("name", [
+    "ad-slot", "ad-wrapper", "ad-unit", "google-ad", "adsbygoogle", "sponsored-content", "comment-section", "comments-wrapper", "user-comments",
+    "page-header", "page-footer", "adSlot", "commentSection", "reader-comments-list", "inline-ad-2", "cookie-notice", "newsletter-signup-form"])
+def test_adverts_and_comments_go_whatever_their_names(name):
+    page = f"<article><h1>Head</h1><p>Body</p><div class='{name}'><p>Other text</p></div><p>End</p></article>"
+    assert main_text.text_at(page, main_text.best_path(page)[0]) == "Head Body End"
+
+
 def test_headline_beside_the_container_of_the_body(spark):
     body = "<div class=text><p>" + "body " * 200 + "</p></div>"
     with_headline = f"<body><div class=post><h1>Head</h1><p>Lead</p>{body}</div><ul><li><a href=/>home</a> | </li></ul></body>"
