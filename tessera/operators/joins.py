@@ -51,3 +51,21 @@ def semi(df: DataFrame, other: DataFrame, on: Sequence[str] | Column) -> DataFra
 def anti(df: DataFrame, other: DataFrame, on: Sequence[str] | Column) -> DataFrame:
     """Rows of ``df`` without a match in ``other``."""
     return df.join(other, on, "left_anti")
+
+
+def interval_join(points: DataFrame, at: str, intervals: DataFrame, first: str, last: str) -> DataFrame:
+    """Every row of ``points`` with each row of ``intervals`` for which ``first <= at <= last`` (whole numbers).
+
+    Intervals may overlap, leave gaps and differ widely in length. Each is listed under one or two bins of the next power
+    of two above its length, and each point under its bin of every width in use, so the join is one on equal bins. Nulls
+    and intervals that end before they begin match nothing.
+    """
+    width = F.length(F.bin(F.col(last) - F.col(first)))     # in bits
+    binned = (intervals.filter(F.col(first) <= F.col(last)).withColumn("_width", width.cast("int"))
+              .withColumn("_bin", F.explode(F.expr(f"sequence(shiftright(`{first}`, _width), shiftright(`{last}`, _width))"))))
+    widths = [r[0] for r in binned.select("_width").distinct().collect()]      # 64 at most
+    if not widths:
+        return points.join(intervals, F.lit(False))
+    bins = F.explode(F.array(*[F.struct(F.lit(w).alias("_width"), F.shiftright(F.col(at).cast("bigint"), w).alias("_bin")) for w in widths]))
+    spread = points.withColumn("_in", bins).select("*", "_in._width", "_in._bin").drop("_in")
+    return spread.join(binned, ["_width", "_bin"]).filter(F.col(at).between(F.col(first), F.col(last))).drop("_width", "_bin")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.windows import dense_row_ids
+from tessera.operators.joins import interval_join
+from tessera.operators.windows import dense_row_ids, running_totals
 
 # Samples up to this size are a top-k; larger ones use a distributed numbering.
 TOP_K_SAMPLE_LIMIT = 100_000
@@ -174,27 +175,44 @@ def sample_rows(df: DataFrame, key: str, n: int | None = None, fraction: float |
     return numbered.filter(F.col("_pos") <= n).drop("_score", "_pos")
 
 
-def weighted_assign(df: DataFrame, key: str, choices: DataFrame, choice_key: str, weight: str,
-                    seed: int = 0) -> DataFrame:
-    """Gives every row one choice drawn in proportion to ``weight``.
+#: Draws are whole numbers below this.
+DRAWS = 1 << 50
 
-    The choices' cumulative weights cut ``[0, 1)`` into ranges; each row draws a repeatable
-    uniform number from a seeded hash of its key and takes the range holding it. The choice table
-    is a lookup list, broadcast only when its size is within the checked bound.
+
+def uniform_draw(seed: int, label: str, *keys: str) -> Column:
+    """A repeatable whole number in ``[0, DRAWS)``, drawn evenly and independently per ``seed``, ``label`` and key."""
+    text = F.md5(F.concat_ws(":", F.lit(f"{seed}:{label}"), *[F.col(k).cast("string") for k in keys]))
+    return F.pmod(F.conv(F.substring(text, 1, 15), 16, 10).cast("bigint"), F.lit(DRAWS))
+
+
+def weighted_assign(df: DataFrame, key: str, choices: DataFrame, choice_key: str, weight: str, seed: int = 0,
+                    group: str | None = None, shares: dict[str, float] | None = None) -> DataFrame:
+    """Gives every row of ``df`` one row of ``choices``, drawn in proportion to ``weight``.
+
+    With ``shares``, each value of ``group`` gets its share of the draws, and weights count within the group; groups
+    without a share are never drawn. The running totals of the weights cut the range of draws into intervals, and a draw
+    finds its interval by a join on bins, so both tables may be large. Choices need a positive weight.
     """
-    w = Window.orderBy(choice_key).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(weight).over(Window.partitionBy(F.lit(1)))
-    ranges = (choices.filter(F.col(weight) > 0)
-              .select(choice_key, (F.sum(weight).over(w) - F.col(weight)).alias("_lo"), F.sum(weight).over(w).alias("_hi"),
-                      total.alias("_total"))
-              .select(choice_key, (F.col("_lo") / F.col("_total")).alias("_lo"),
-                      (F.col("_hi") / F.col("_total")).alias("_hi")))
-    draw = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))), 1, 12), 16, 10)
-             .cast("double") / float(16 ** 12))
-    rows = df.withColumn("_u", draw)
-    r = ranges
-    out = rows.join(r, (rows["_u"] >= r["_lo"]) & (rows["_u"] < r["_hi"]), "left")
-    return out.drop("_u", "_lo", "_hi")
+    usable = choices.filter(F.col(weight) > 0).withColumn("_group", F.col(group).cast("string") if shares else F.lit("all"))
+    usable = usable.withColumn("_weight", F.col(weight).cast("decimal(28,10)"))
+    totals = {r[0]: r[1] for r in usable.groupBy("_group").agg(F.sum("_weight")).collect() if not shares or r[0] in shares}
+    if not totals:
+        raise ValueError("no choice has a positive weight and a share")
+    share = {name: (shares[name] if shares else 1.0) for name in sorted(totals)}
+    begin, bounds = 0.0, {}
+    for name, part in share.items():
+        bounds[name] = (round(begin * DRAWS), round((begin + part / sum(share.values())) * DRAWS))
+        begin += part / sum(share.values())
+    bounds[name] = (bounds[name][0], DRAWS)
+    table = df.sparkSession.createDataFrame([(n, *bounds[n], totals[n]) for n in totals], "_group string, _from bigint, _to bigint, _all decimal(38,10)")
+    summed = running_totals(usable.join(table, "_group"), "_group", choice_key, "_weight", "_reached")
+
+    def place(reached: Column) -> Column:
+        return F.col("_from") + F.floor((reached / F.col("_all")).cast("double") * (F.col("_to") - F.col("_from")).cast("double"))
+
+    cut = summed.withColumn("_first", place(F.col("_reached") - F.col("_weight"))).withColumn("_last", place(F.col("_reached")) - 1)
+    drawn = df.withColumn("_draw", uniform_draw(seed, "weighted_assign", key))
+    return interval_join(drawn, "_draw", cut.select(*choices.columns, "_first", "_last"), "_first", "_last").drop("_draw", "_first", "_last")
 
 
 def drop_copies(df: DataFrame) -> DataFrame:

@@ -62,3 +62,16 @@ def dense_row_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "row_
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(id_col, (F.col("_offset") + F.col("_local") + start_col).cast("bigint"))
                   .drop("_part", "_local", "_offset"))
+
+
+def running_totals(df: DataFrame, group: str, order_by: str, value: str, total_col: str = "total") -> DataFrame:
+    """``df`` with the sum of ``value`` over the rows of its ``group`` up to and including the row.
+
+    Like ``dense_row_ids``, partial sums per range of the order are brought together instead of the rows themselves.
+    """
+    ranged = cut_lineage(df.repartitionByRange(group, order_by).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
+                     .select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy(group, "_part").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(offsets, [group, "_part"]).withColumn(total_col, F.sum(value).over(within) + F.col("_offset")).drop("_part", "_offset")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregations import partition_profile as profile_partitions
 from tessera.operators.aggregations import salted_aggregate, with_rank
+from tessera.operators.joins import interval_join
 from tessera.operators.relational import sample_rows
 from tessera.operators.udfs import case_by_length, register_sql_function
 from tessera.operators.windows import dense_row_ids
@@ -86,35 +87,23 @@ def partition_profile(spark: SparkSession, base_dir: str, partitions: int | None
 
 
 def key_range_requests(spark: SparkSession, lo: int, hi: int, ranges: int) -> DataFrame:
-    """``ranges`` requests of width ceil((hi - lo + 1) / ranges) over ``[lo, hi]``; the last also holds ``hi``."""
+    """``ranges`` adjoining requests ``[lo, hi]`` that share the keys from ``lo`` to ``hi`` evenly."""
     width = -(-(hi - lo + 1) // ranges)
-    rows = [(i, lo + (i - 1) * width, hi if i == ranges else lo + i * width) for i in range(1, ranges + 1)]
+    rows = [(i, lo + (i - 1) * width, hi if i == ranges else lo + i * width - 1) for i in range(1, ranges + 1)]
     return spark.createDataFrame(rows, "range_no int, lo bigint, hi bigint")
 
 
-def expand_requests(requests: DataFrame, source: DataFrame, key: str, lo: int, width: int, ranges: int) -> DataFrame:
-    """Table function: each request ``[lo, hi)`` (the last ``[lo, hi]``) yields the source rows it covers.
-
-    A source row's request number follows from its key arithmetically, so the expansion is an
-    equi-join on that number with the (few, broadcast) requests, and the source stays spread over
-    its partitions.
-    """
-    number = F.least(F.floor((F.col(key) - F.lit(lo)) / F.lit(width)) + 1, F.lit(ranges)).cast("int")
-    keyed = source.filter(F.col(key) >= lo).withColumn("range_no", number)
-    out = keyed.join(requests, "range_no")
-    return out.filter((F.col(key) >= F.col("lo")) & (F.col(key) <= F.col("hi")))
+def expand_requests(requests: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Table function: each request ``[lo, hi]`` yields the source rows it covers; requests may overlap or leave gaps."""
+    return interval_join(source, key, requests, "lo", "hi")
 
 
 def order_key_range_expansion(spark: SparkSession, base_dir: str, ranges: int = 9) -> DataFrame:
     """Expands nine key-range requests over the order ids into the orders they cover."""
     orders = read_orders(spark, base_dir)
     lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    if lo is None:
-        return orders.select(F.lit(None).cast("int").alias("range_no"), "order_id", "user_id", "created_at").limit(0)
-    width = -(-(hi - lo + 1) // ranges)
-    requests = key_range_requests(spark, lo, hi, ranges)
-    out = expand_requests(requests, orders, "order_id", lo, width, ranges)
-    return out.select("range_no", "order_id", "user_id", "created_at")
+    requests = key_range_requests(spark, lo or 0, hi or 0, ranges)
+    return expand_requests(requests, orders, "order_id").select("range_no", "order_id", "user_id", "created_at")
 
 
 TOP_USERS_SQL = """
