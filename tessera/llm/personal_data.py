@@ -4,14 +4,13 @@ Exact patterns give the base spans: e-mail addresses, IP addresses, payment card
 patterns propose further candidates: addresses spelt out with "at" and "dot", and telephone numbers without a
 country code. Labellers then vote on every span:
 
-- *form*: the span follows the exact pattern;
-- *gazetteer*: it ends in a known top-level domain, or starts with a known country code or card issuer;
+- *gazetteer*: it ends in a known top-level domain, or starts with a known country or area code or card issuer;
 - *context*: a word such as "mail" or "call" stands before it;
 - *separators*: it is written with the separators usual for its kind.
 
-Expectation-maximisation estimates how often each labeller votes for true and for false spans, and a logistic
-regression trained on the resulting probabilities decides on the candidates. Base spans always stay. All work on
-rows is done by Spark functions; only the counts of vote patterns, at most 16 per kind, reach the driver.
+Expectation-maximisation estimates how often each labeller votes for true and for false spans; base spans are known
+to be true. A logistic regression trained on the resulting probabilities decides on the candidates. Base spans always
+stay. All work on rows is done by Spark functions; only the counts of vote patterns, at most 16 per kind, reach the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-LABELLERS = ("form", "gazetteer", "context", "separators")
+LABELLERS = ("gazetteer", "context", "separators")
 
 # Possessive quantifiers keep Java from recursing on long runs. A match starts where a run does, or where the last
 # match ended (\G); any later start in the same run would fail in the same way.
@@ -43,7 +42,8 @@ _KNOWN = {
     "email": rf"(?i)(?:\.|dot[)\]]?\x20?)(?:{_TOP_LEVEL})$",
     "ip": r"^(?:[1-9]|[1-9][0-9]|1[0-9]{2}|2[01][0-9]|22[0-3])\.",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
-    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+    # Without a country code: neither the area code nor the exchange behind it begins with 0 or 1.
+    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9][0-8][0-9]\)?[\x20.-]?[2-9])",
 }
 _CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|mail|write|contact|address|schreib\w*|courriel|correo)\b",
@@ -101,21 +101,21 @@ def _spans(text: Column, pattern: str, kind: str, check) -> Column:
     return F.when(F.size(matches) > 0, walked).otherwise(none)
 
 
-def _votes(kind: str, span: Column, form: bool) -> list[Column]:
-    return [F.lit(int(form)), span["text"].rlike(_KNOWN[kind]).cast("int"), span["before"].rlike(_CONTEXT[kind]).cast("int"),
+def _votes(kind: str, span: Column) -> list[Column]:
+    return [span["text"].rlike(_KNOWN[kind]).cast("int"), span["before"].rlike(_CONTEXT[kind]).cast("int"),
             span["text"].rlike(_SEPARATED[kind]).cast("int")]
 
 
-def _reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
-    """Share of true spans, and each labeller's rate of votes for true and for false ones, by expectation-maximisation."""
+def _reliabilities(base: dict[tuple[int, ...], int], candidates: dict[tuple[int, ...], int],
+                   rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
+    """Share of true candidates, and each labeller's rate of votes for true and for false spans, by expectation-maximisation."""
     share, rates = 0.5, [(0.8, 0.2)] * len(LABELLERS)
     for _ in range(rounds):
-        true = {v: n * _posterior(v, share, rates) for v, n in counts.items()}
-        n_true, n_all = sum(true.values()), sum(counts.values())
-        n_false = n_all - n_true
+        true = {v: n * _posterior(v, share, rates) for v, n in candidates.items()}
+        n_true, n_all, n_base = sum(true.values()), sum(candidates.values()), sum(base.values())
         share = (n_true + 1) / (n_all + 2)
-        rates = [((sum(t for v, t in true.items() if v[i]) + 4) / (n_true + 5),
-                  (sum(counts[v] - t for v, t in true.items() if v[i]) + 1) / (n_false + 5)) for i in range(len(LABELLERS))]
+        rates = [((sum(t for v, t in [*true.items(), *base.items()] if v[i]) + 4) / (n_true + n_base + 5),
+                  (sum(candidates[v] - t for v, t in true.items() if v[i]) + 1) / (n_all - n_true + 5)) for i in range(len(LABELLERS))]
     return share, rates
 
 
@@ -126,9 +126,9 @@ def _posterior(votes: tuple[int, ...], share: float, rates: list[tuple[float, fl
     return 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
 
 
-def _classifier(counts: dict[tuple[int, ...], int], rounds: int = 500) -> list[float]:
-    """Weights (bias first) of a logistic regression on the votes, trained on the estimated probabilities."""
-    share, rates = _reliabilities(counts)
+def _classifier(base: dict[tuple[int, ...], int], counts: dict[tuple[int, ...], int], rounds: int = 500) -> list[float]:
+    """Weights (bias first) of a logistic regression on the candidates' votes, trained on the estimated probabilities."""
+    share, rates = _reliabilities(base, counts)
     target = {v: _posterior(v, share, rates) for v in product((0, 1), repeat=len(LABELLERS))}
     total = sum(counts.values())
     weights = [0.0] * (len(LABELLERS) + 1)
@@ -155,23 +155,33 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", *(_spans(text, _BASE[k], k, _valid).alias(f"base_{k}") for k in KINDS),
                         *(_spans(text, _LOOSE[k], k, lambda kind, match: F.lit(True)).alias(f"loose_{k}") for k in _LOOSE))
 
+    def apart(span: Column) -> Column:
+        free = F.lit(True)
+        for other in KINDS:
+            free &= ~F.exists(f"base_{other}", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+        return free
+
+    found = found.select("doc_id", *(f"base_{k}" for k in KINDS), *(F.filter(f"loose_{k}", apart).alias(f"loose_{k}") for k in _LOOSE))
+
     def kept(kind: str, loose: Column, weights: list[float]) -> Column:
         def wanted(span: Column) -> Column:
             score = F.lit(weights[0])
-            for w, vote in zip(weights[1:], _votes(kind, span, form=False)):
+            for w, vote in zip(weights[1:], _votes(kind, span)):
                 score = score + w * vote
-            apart = F.lit(True)
-            for other in KINDS:
-                apart &= ~F.exists(f"base_{other}", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-            return (score > 0) & apart
+            return score > 0
         return F.filter(loose, wanted)
 
-    def vote_rows(kind: str, spans: str, form: bool) -> Column:
-        return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), *(v.alias(n) for v, n in zip(_votes(kind, s, form), LABELLERS))))
+    def vote_rows(kind: str, spans: str, is_base: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), F.lit(is_base).alias("is_base"),
+                                                     *(v.alias(n) for v, n in zip(_votes(kind, s), LABELLERS))))
 
-    votes = [vote_rows(k, f"base_{k}", True) for k in KINDS] + [vote_rows(k, f"loose_{k}", False) for k in _LOOSE]
+    votes = [vote_rows(k, f"base_{k}", True) for k in _LOOSE] + [vote_rows(k, f"loose_{k}", False) for k in _LOOSE]
     counted = found.select(F.explode(F.concat(*votes)).alias("v")).groupBy("v").count().collect()   # at most 16 per kind
-    weights = {k: _classifier({tuple(r.v[n] for n in LABELLERS): r["count"] for r in counted if r.v.kind == k}) for k in KINDS}
+
+    def patterns(kind: str, is_base: bool) -> dict[tuple[int, ...], int]:
+        return {tuple(r.v[n] for n in LABELLERS): r["count"] for r in counted if r.v.kind == kind and r.v.is_base == is_base}
+
+    weights = {k: _classifier(patterns(k, True), patterns(k, False)) for k in _LOOSE}
 
     def plain(kind: str, spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -59,17 +59,45 @@ def _chance(*parts: object) -> float:
     return int.from_bytes(blake2b(repr(parts).encode(), digest_size=7).digest(), "big") / (1 << 56)
 
 
+def _close(rows: list[dict], open_row: dict) -> None:
+    """Settles a source's last open document, then exchanges single copies until its rest can't get smaller that way.
+
+    ``rows`` are the other documents of the block. Larger ones are tried first, and each copy that is added or taken
+    back brings the source nearer to its target.
+    """
+    open_row["raised"] = open_row["part"] >= 0.5
+    rest = (open_row["part"] - open_row["raised"]) * open_row["size"]      # words the source still lacks
+    open_row["copies"] += int(open_row["raised"])
+    open_row["part"] = 0.0
+    rows, before = sorted(rows, key=lambda r: (-r["size"], r["doc_id"] is None, r["doc_id"])), None
+    while rest != before:
+        before = rest
+        for row in rows:
+            if row["raised"] == (rest < 0) and row["size"] < 2 * abs(rest):
+                step = -1 if row["raised"] else 1
+                row["raised"] = not row["raised"]
+                row["copies"] += step
+                rest -= step * row["size"]
+
+
 def _settle(last: bool):
     """Settles the fractions of rows sorted by block; the open document of a block stays open unless ``last``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = None, None
+        block, held, schema = None, None, None
+        out: list[dict] = []
+
+        def ended() -> pa.RecordBatch:
+            if last:
+                _close(out, held)
+            return pa.RecordBatch.from_pylist([*out, held], schema)
+
         for batch in batches:
-            out: list[dict] = []
+            schema = batch.schema
             for row in batch.to_pylist():
                 key = (row["source"], row["block"])
                 if held is not None and key != block:
-                    out.append(_closed(held) if last else held)
-                    held = None
+                    yield ended()
+                    held, out = None, []
                 block = key
                 if held is None:
                     held = row
@@ -82,17 +110,12 @@ def _settle(last: bool):
                 a["part"] += moved / a["size"]
                 b["part"] -= moved / b["size"]
                 done, held = (a, b) if a_whole else (b, a)
-                done["copies"] += round(done["part"])
+                done["raised"] = round(done["part"]) == 1
+                done["copies"] += int(done["raised"])
                 done["part"] = 0.0
                 out.append(done)
-            yield pa.RecordBatch.from_pylist(out, batch.schema)
         if held is not None:
-            yield pa.RecordBatch.from_pylist([_closed(held) if last else held], batch.schema)
-
-    def _closed(row: dict) -> dict:
-        row["copies"] += int(row["part"] >= 0.5)
-        row["part"] = 0.0
-        return row
+            yield ended()
     return run
 
 
@@ -120,7 +143,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         c = counts.withColumnRenamed("source", "_source")
         blocks = (unsettled.join(c, unsettled.source.eqNullSafe(c._source))
                            .withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.col("blocks"))).drop("_source", "blocks"))
-        # Large documents first: what a block leaves open is small.
         ordered = blocks.repartition("source", "block").sortWithinPartitions("source", "block", F.desc("size"), "doc_id")
         done = stored(ordered.mapInArrow(_settle(last), ordered.schema).drop("block"), "copies")
         settled.append(done.filter("part = 0"))

@@ -136,6 +136,27 @@ def test_personal_data_offsets(spark):
     assert got[3] == got[4] == got[5] == ([], [])
 
 
+def test_phone_numbers_without_country_code(spark):
+    """Invented numbers. Part numbers of the same shape, but without a possible area code, are left alone."""
+    true = ["call 212-555-0100 today", "phone: (415) 555-0101", "Tel. 646 555 0102", "fax 303.555.0103 or +1 303 555 0104"]
+    false = ["part 117-055-2323 in stock", "order 023 155 0199 shipped", "version 100.200.3000", "table 190 011 1234 end"]
+    rows = personal_data.personal_data(documents(spark, true * 5 + false * 5)).collect()
+    added = {r.doc_id: [s.kind for s in r.added] for r in rows}
+    assert all(added[i] == (["phone"] if i < 20 else []) for i in range(40))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_sources_meet_their_targets(spark, seed):
+    """A few dozen documents per source, one of them as long as all others together."""
+    rng = random.Random(seed)
+    sizes = [rng.randint(1, 30) for _ in range(120)] + [400, 500, 300]
+    rows = source_mix.mix_sources(documents(spark, [" ".join(["w"] * n) for n in sizes], ["abc"[i % 3] for i in range(123)])).collect()
+    for source in "abc":
+        part = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in part) - part[0].target) <= 0.01 * part[0].target
+    assert all(0 <= r.copies <= 2 for r in rows)
+
+
 def test_main_text_leaves_surroundings_out(spark):
     page = ("<html><body><nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>A &amp; b</h1><p>One  <b>t</b>wo<br>three</p>"
             "<div class=ad>buy</div></article><section id=comments><p>first!</p></section><footer>end</footer></body></html>")
