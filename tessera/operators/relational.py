@@ -1,14 +1,11 @@
-"""Relational building blocks: projections, filters, null handling, set operations, sorting, JSON and
-array flattening. Each is one or two native DataFrame calls, kept as named functions so jobs read
-as the transformation they perform.
-"""
+"""Relational building blocks: column names and types, null filling, flattening, samples and weighted draws."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,47 +16,12 @@ from tessera.operators.windows import dense_row_ids, running_totals
 TOP_K_SAMPLE_LIMIT = 100_000
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Selects the source columns in ``mapping`` under their new names."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def normalize_column_names(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Lower-cases names and removes spaces; ``overrides`` renames specific columns (e.g. ``_c0``)."""
     overrides = overrides or {"_c0": "rec_id"}
     return df.withColumnsRenamed({c: overrides.get(c, re.sub(r"\s+", "", c.lower())) for c in df.columns})
 
 
-def filter_range(df: DataFrame, col: str, gt=None, gte=None, lt=None, lte=None) -> DataFrame:
-    """Comparison filters on a number or date; every bound given must hold."""
-    c, cond = F.col(col), F.lit(True)
-    for bound, op in ((gt, c.__gt__), (gte, c.__ge__), (lt, c.__lt__), (lte, c.__le__)):
-        if bound is not None:
-            cond = cond & op(F.lit(bound))
-    return df.filter(cond)
-
-
-def lookup_key(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Equality filter on a list of keys."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Case-sensitive prefix filter (``LIKE 'x%'``)."""
-    return df.filter(F.col(col).startswith(prefix))
-
-
-def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Rows whose text has a match of ``pattern`` anywhere."""
-    return df.filter(F.col(col).rlike(pattern))
-
-
-def handle_nulls(df: DataFrame, required: Sequence[str] = (), defaults: dict[str, object] | None = None) -> DataFrame:
-    """Drops rows null in any required column, then fills named columns."""
-    out = df.dropna(subset=list(required)) if required else df
-    return out.fillna(defaults) if defaults else out
-
-
 def fill_by_type(df: DataFrame) -> DataFrame:
     """Fills nulls by column type: integers and decimals 0, floating point 0.0, strings empty text.
 
@@ -79,60 +41,6 @@ def fill_by_type(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def replace_when(df: DataFrame, col: str, cond: Column, value) -> DataFrame:
-    """CASE repair: ``value`` where ``cond`` holds, the old value elsewhere."""
-    return df.withColumn(col, F.when(cond, value).otherwise(F.col(col)))
-
-
-def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Adds or replaces computed columns (arithmetic, modulo, read-time fields)."""
-    return df.withColumns(exprs)
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name; duplicates kept."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Set intersection; duplicates removed."""
-    return a.intersect(b)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Total order on one or more keys (a range-partitioned sort)."""
-    return df.orderBy(*keys)
-
-
-def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows under a total order (planned as a per-task top-k, not a full sort)."""
-    return df.orderBy(*order_by).limit(k)
-
-
-def flat_map(df: DataFrame, exprs: Sequence[Column], name: str = "value") -> DataFrame:
-    """One output row per expression of each input row."""
-    return df.select(F.explode(F.array(*exprs)).alias(name))
-
-
-def explode_json_array(df: DataFrame, col: str, element_schema: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per element of a JSON array column; null, empty or invalid arrays give no rows."""
-    arr = F.from_json(F.col(col), f"array<{element_schema}>")
-    return df.select(*keep, F.inline(arr))
-
-
-def discover_json_keys(df: DataFrame, col: str) -> DataFrame:
-    """Distinct top-level keys across a JSON text column."""
-    return df.select(F.explode(F.json_object_keys(F.col(col))).alias("key")).distinct()
-
-
-def extract_nested(df: DataFrame, paths: dict[str, Column]) -> DataFrame:
-    """Adds map entries, JSON paths or split-string parts as columns."""
-    return df.withColumns(paths)
-
-
 def conform_schema(df: DataFrame, types: dict[str, str], formats: dict[str, str] | None = None) -> DataFrame:
     """Copies a table into declared types: ``try_cast`` per column, or a datetime pattern for the
     columns in ``formats`` (values that do not convert become null)."""

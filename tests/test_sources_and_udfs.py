@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from tessera.functions.text import extract_int
 from tessera.operators.udfs import case_by_length, has_long_abbreviation, page_count
 from tessera.plans.papers import ABBREVIATION_PATTERN, PAGES_PATTERN, read_lines
+from tessera.operators.relational import normalize_column_names
 from tessera.sources.files import (
     check_contract,
     insert_values,
     read_avro,
     read_csv,
+    read_json,
     read_json_text,
     uncastable_rows,
     write_avro,
     write_csv,
+    write_json,
 )
 from tessera.sources.jdbc import read_sql, read_sql_partitioned, write_sql
 
@@ -34,6 +37,14 @@ def test_csv_and_avro_round_trip(spark, scratch):
     assert sorted(read_avro(spark, f"{scratch}/avro").collect()) == sorted(df.collect())
 
 
+def test_json_round_trip_and_clean_column_names(spark, scratch):
+    df = spark.createDataFrame([(1, "2024-01-01"), (2, None)], "id long, `Order Date` string")
+    write_json(normalize_column_names(df), f"{scratch}/json", files=1)
+    back = read_json(spark, f"{scratch}/json", "id long, orderdate string")
+    assert sorted(map(tuple, back.collect())) == [(1, "2024-01-01"), (2, None)]
+    assert dict(read_json(spark, f"{scratch}/json").dtypes) == {"id": "bigint", "orderdate": "string"}
+
+
 def test_contract_checks(spark):
     assert check_contract(["a", "b"], ["a", "b"]) is None
     assert check_contract(["a", "b", "c"], ["a", "b"]).startswith("undeclared")
