@@ -51,9 +51,12 @@ def hashdiff(payload: dict[str, Column]) -> Column:
 
 
 def business_number(parts: list[str | Column], date_col: str | Column, width: int = 24) -> Column:
-    """Keys and the ``yyyyMMdd`` of a date concatenated, right-padded with zeros to ``width`` digits, as a number."""
+    """Keys and the ``yyyyMMdd`` of a date concatenated, right-padded with zeros to ``width`` digits, as a number.
+
+    Null where a part is null or the text is no number of at most 38 digits.
+    """
     text = F.concat(*[_col(p).cast("string") for p in parts], F.date_format(_col(date_col), "yyyyMMdd"))
-    return F.rpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0")).cast("decimal(38,0)")
+    return F.rpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0")).try_cast("decimal(38,0)")
 
 
 def money_text(c: str | Column, scale: int = 2) -> Column:

@@ -4,7 +4,7 @@ key-range expansion and a SQL-callable Python rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregations import partition_profile as profile_partitions
@@ -14,6 +14,7 @@ from tessera.operators.relational import sample_rows
 from tessera.operators.udfs import case_by_length, register_sql_function
 from tessera.operators.windows import dense_row_ids
 from tessera.plans.shop import _LINES_CTE, basket_elements, current_products, read_orders, read_products, read_users
+from tessera.session import read_table
 
 
 def top_users_by_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -47,6 +48,32 @@ def repeat_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return buyers_2024.intersect(buyers_2025)
 
 
+def shop_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month in which users first ordered: how many of them order in that month and in each later one.
+
+    Distinct months per user are found first, so heavy buyers and repeated rows shrink before the shuffle.
+    """
+    active = (read_table(spark, base_dir, "shop_orders").select("user_id", F.trunc("created_at", "month").alias("month"))
+                   .filter("user_id is not null and month is not null").distinct())
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    users = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
+    # Every user orders in the first month, so its count is the cohort's size. One row per pair of months is left here.
+    size = F.first("users").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return (users.withColumn("cohort_users", size).withColumn("retention", F.col("users") / F.col("cohort_users"))
+                 .select("cohort_month", "months_since", "cohort_users", "users", "retention"))
+
+
+COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', created_at) AS month FROM shop_orders),
+cohort AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohort GROUP BY 1)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since, cohort_users,
+       count(*) AS users, count(*) / cohort_users AS retention
+FROM active JOIN cohort USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_users
+"""
+
+
 def orders_dense_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free numbering of the distinct orders by ``created_at``, then ``order_id``."""
     orders = read_orders(spark, base_dir).select("order_id", "created_at")
@@ -75,15 +102,10 @@ def product_name_case(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql("SELECT product_id, name, name_case(name) AS name_cased FROM current_products")
 
 
-def partition_profile(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
-    """Rows and basket sizes per physical partition of the orders hash-partitioned by user.
-
-    Partitioning by ``user_id`` shows how the heavy buyer skews one partition and leaves others
-    empty.
-    """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders = read_orders(spark, base_dir).withColumn("basket_size", F.json_array_length("items"))
-    return profile_partitions(orders.repartition(n, "user_id"), "basket_size")
+def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and basket sizes per partition in which Spark reads the stored orders, to expose uneven and empty ones."""
+    orders = read_table(spark, base_dir, "shop_orders").select(F.json_array_length("items").alias("basket_size"))
+    return profile_partitions(orders, "basket_size")
 
 
 def key_range_requests(spark: SparkSession, lo: int, hi: int, ranges: int) -> DataFrame:

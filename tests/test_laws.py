@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.plans import listing_edits, orders, rental, shop, vault_loads
-from tessera.operators.vault import load_hub
+from tessera.plans import invoices, lake, listing_edits, orders, rental, shop, vault_loads
+from tessera.operators.vault import load_hub, load_satellite, load_transaction_link
 from tessera.session import fresh_path
 
 FOLDERS = ["sf0.001", "odd"]
@@ -109,3 +109,53 @@ def test_load_history_totals_follow_the_log(spark, data_dir, folder):
     newest = rental.newest_extract(spark, base).count()
     assert hist[-1].total_rows == newest
     assert hist[0].parent_load_id is None and hist[0].operation == "append"
+
+
+def test_satellite_keeps_payloads_that_return(spark):
+    target = fresh_path(spark, "sat_test")
+    for day, price in (("2024-01-01", 1.0), ("2024-01-02", 2.0), ("2024-01-02", 2.0), ("2024-01-03", 1.0), ("2024-01-04", 1.0), ("2024-01-05", None)):
+        stage = spark.createDataFrame([("k", str(price), price), (None, "x", 9.0)], "pk string, hd string, price double").selectExpr(
+            "*", f"date'{day}' AS effective_from", f"date'{day}' AS load_date", "'test' AS record_source")
+        load_satellite(stage, "pk", "hd", ["price"], target)
+    stored = sorted((r.load_date.day, r.price) for r in spark.read.parquet(target).collect())
+    assert stored == [(1, 1.0), (2, 2.0), (3, 1.0), (5, None)]
+
+
+def test_shipments_load_once(spark, data_dir):
+    base, target = os.path.join(data_dir, "odd"), fresh_path(spark, "shipments_test")
+    for _ in range(2):
+        load_transaction_link(vault_loads.shipments_stage(spark, base), "shipment_pk", vault_loads.SHIPMENT_COLUMNS, ["load_date", "amount"], target)
+    stored = spark.read.parquet(target)
+    assert stored.count() == stored.select("shipment_pk").distinct().count()
+    assert stored.count() == spark.read.parquet(f"{base}/orders.parquet").filter("o_custkey is not null and o_orderdate is not null").count()
+
+
+def test_whole_vault_holds_every_order_and_shipment(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    rows = {}
+    for r in vault_loads.raw_vault_load(spark, base).collect():
+        rows[r.table_name] = rows.get(r.table_name, 0) + r.inserted
+    orders_held = spark.read.parquet(f"{base}/orders.parquet").select("o_orderkey").distinct().count()
+    parts = spark.read.parquet(f"{base}/lineitem.parquet").select("l_partkey").distinct().count()
+    assert rows["hub_order"] == rows["t_link_shipments"] == rows["sat_order_order_details"] == orders_held
+    assert rows["hub_part"] == rows["sat_inv_part_details"] == parts
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_partition_statistics_cover_every_order(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    stats = lake.orders_partition_file_stats(spark, base)
+    assert stats.filter("files < 1 or bytes <= 0").isEmpty()
+    days = shop.read_orders(spark, base).groupBy(F.to_date("created_at").alias("order_day")).agg(F.count(F.lit(1)).alias("rows"))
+    assert sorted(stats.select("order_day", "rows").collect()) == sorted(days.collect())
+    stored = spark.read.parquet(f"{base}/shop_orders.parquet")
+    profile = orders.partition_profile(spark, base)
+    assert profile.agg(F.sum("rows")).first()[0] == stored.count()
+    assert profile.count() == stored.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_estimated_customers_are_close_to_the_exact_number(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    exact = invoices.typed_lines(spark, base).agg(F.count_distinct("customer_id")).first()[0]
+    assert abs(invoices.invoice_customers_approx(spark, base).first()[0] - exact) <= max(1, 0.04 * exact)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import extract_int
@@ -89,3 +90,16 @@ def test_database_round_trip_with_null_keys(spark):
     split = read_sql_partitioned(spark, url, "SELECT * FROM t_keys", "k", 20)
     assert sorted(split.collect(), key=str) == sorted(df.collect(), key=str)
     assert read_sql(spark, url, 'SELECT * FROM t_keys WHERE "v" = \'b\'').count() == 1
+
+
+def test_database_text_columns_with_nulls_can_be_compared(spark):
+    url = "jdbc:derby:memory:tessera_test_text;create=true"
+    df = spark.createDataFrame([(1, "a", None), (2, None, "x"), (3, None, None), (4, "a", "y")], "k long, v string, `my text` string")
+    for mode in ("fail", "append", "replace"):
+        write_sql(df, url, "t_text", mode)
+        with pytest.raises(Exception):
+            write_sql(df, url, "t_text", "fail")
+    assert sorted(read_sql(spark, url, "SELECT * FROM t_text").collect(), key=str) == sorted(df.collect(), key=str)
+    assert {r.k for r in read_sql(spark, url, "SELECT * FROM t_text WHERE \"v\" = 'a'").collect()} == {1, 4}
+    write_sql(df.limit(0), url, "t_text", "replace")
+    assert read_sql(spark, url, "SELECT * FROM t_text").isEmpty()
