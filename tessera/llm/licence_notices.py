@@ -25,21 +25,35 @@ UNKNOWN = "unknown"
 
 #: Notices that projects put into their files and pages, by licence family.
 NOTICES = {
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+             "License as published by the Free Software Foundation",
+             "You should have received a copy of the GNU Affero General Public License along with this program"],
     "Apache": ["Licensed under the Apache License, Version 2.0",
                "you may not use this file except in compliance with the License",
                "This project is distributed under the terms of the Apache License 2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met",
             "Licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license"],
+    "CC0": ["Licensed under CC0 1.0", "This work is dedicated to the public domain under the CC0 1.0 Universal license",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            "Licensed under the Eclipse Public License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
             "License as published by the Free Software Foundation",
             "You should have received a copy of the GNU General Public License along with this program"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+             "License as published by the Free Software Foundation",
+             "You should have received a copy of the GNU Lesser General Public License along with this library"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files"],
@@ -47,6 +61,15 @@ NOTICES = {
     "Reserved": ["All rights reserved", "No part of this publication may be reproduced without the prior written permission of the publisher"],
 }
 
+#: Families' names in SPDX lines, and titles that stand alone on a line.
+_SPDX_NAMES = {"AGPL": "AGPL", "Apache": "Apache", "BSD": "BSD", "CC0": "CC0", "CC-BY": "CC-BY-4.0", "CC-BY-NC": "CC-BY-NC",
+               "CC-BY-SA": "CC-BY-SA", "EPL": "EPL", "GPL": "GPL", "ISC": "ISC", "LGPL": "LGPL", "MIT": "MIT", "MPL": "MPL"}
+_TITLES = {"Apache": "Apache License", "ISC": "ISC License", "MIT": "MIT License"}
+for _family, _name in _SPDX_NAMES.items():
+    NOTICES[_family].append(f"SPDX-License-Identifier: {_name}")
+for _family, _title in _TITLES.items():
+    NOTICES[_family].append(_title)
+
 #: Made-up sentences that use the vocabulary of licences without being notices.
 _OTHER_TEXTS = [
     "He lost his driving license on the way to the station", "The license fee is due at the end of every year",
@@ -60,7 +83,7 @@ _OTHER_TEXTS = [
 ]
 
 #: Every notice uses one of these; a paragraph without them is unknown at once.
-_VOCABULARY = ("license", "licence", "redistribut", "permission", "reserved")
+_VOCABULARY = ("license", "licence", "redistribut", "permission", "reserved", "waived")
 
 #: Part of a notice's three-word sequences that a paragraph must repeat.
 CONFIRMED_PART = 0.6

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import split_by_ids, stored
+from tessera.llm.storage import split_by_ids, stored, unused
 from tessera.operators.windows import dense_row_ids
 
 #: Stands for a missing document id, so that it comes first and equals itself.
@@ -120,25 +120,25 @@ def _without(text: Column, runs: Column) -> Column:
     return F.when(runs.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted from ``text``, and ``removed_lines``, their number.
+def remove_repeated_lines(docs: DataFrame, min_words: int = 50, count_as: str = "removed_lines") -> DataFrame:
+    """``docs`` with later copies of repeated line runs deleted from ``text``, and their number in ``count_as``.
 
     A run is deleted when the same lines (apart from white space at their ends) occur earlier, in the order of
     ``doc_id``, and have ``min_words`` words or more together. The first occurrence stays whole unless it repeats
     other text itself, so every distinct line survives somewhere. Blank lines neither start nor break a run.
     Null and empty texts stay as they are. Rows that are equal in ``doc_id`` and ``text`` count as one document and
-    get the same result; a null ``doc_id`` comes first. All other columns stay.
+    get the same result; a null ``doc_id`` comes first. All other columns stay, but for one called ``count_as``.
     """
-    key = {"_doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), "_text": F.xxhash64("text")}
-    keyed = docs.withColumns(key)
-    runs = stored(repeated_runs(docs.select(key["_doc"].alias("doc_id"), key["_text"].alias("text_id"), "text"), min_words), "repeated-runs")
+    doc, text, found = (unused(docs, name) for name in ("_doc", "_text", "_runs"))
+    keyed = docs.withColumns({doc: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), text: F.xxhash64("text")})
+    runs = stored(repeated_runs(keyed.select(F.col(doc).alias("doc_id"), F.col(text).alias("text_id"), "text"), min_words), "repeated-runs")
     # Documents that keep all their lines are not shuffled.
-    maybe, whole = split_by_ids(keyed, "_doc", runs.select("doc_id"))
-    joined = maybe.join(runs.toDF("_doc", "_text", "_runs"), ["_doc", "_text"], "left")
-    removed = F.aggregate("_runs", F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"] + 1)
-    cut = joined.select(*(_without(F.col("text"), F.col("_runs")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-                        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
-    return whole.select(*(F.col(f"`{c}`") for c in docs.columns), F.lit(0).cast("bigint").alias("removed_lines")).union(cut)
+    maybe, whole = split_by_ids(keyed, doc, runs.select("doc_id"))
+    joined = maybe.join(runs.toDF(doc, text, found), [doc, text], "left")
+    removed = F.aggregate(found, F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"] + 1)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != count_as.lower()]
+    cut = joined.withColumn("text", _without(F.col("text"), F.col(found))).select(*kept, F.coalesce(removed, F.lit(0)).alias(count_as))
+    return whole.select(*kept, F.lit(0).cast("bigint").alias(count_as)).union(cut)
 
 
 def corpus_without_repeated_lines(spark, base_dir: str) -> DataFrame:

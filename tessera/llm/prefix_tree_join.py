@@ -31,6 +31,8 @@ from tessera.llm.wordarrays import mix, shingles, slices
 FREQUENT_SHARE = 1 / (1 << 22)
 #: Shingles counted at once before rare ones are put aside.
 COUNTED_AT_ONCE = 1 << 22
+#: Tasks that the documents of one frequent shingle are dealt to at first.
+DEALT_TO = 1024
 #: Documents compared with one other document in one task.
 BLOCK = 256
 
@@ -87,7 +89,10 @@ def _describe(k: int):
 
 
 def _prefixes(k: int, percent: int, frequent):
-    """``(shingle, doc_id, n)`` of every document's prefix, with its set's size. Equal sets in a task are listed once."""
+    """``(shingle, doc_id, n, often)`` of every document's prefix, with its set's size and whether the shingle is a frequent one.
+
+    Equal sets in a task are listed once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         listed: set[int] = set()
@@ -103,16 +108,19 @@ def _prefixes(k: int, percent: int, frequent):
                 text, value = text[new[text]], value[new[text]]
                 if not len(text):
                     continue
+                seen = np.zeros(len(value), dtype=np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, value), len(known) - 1)
-                    order = np.lexsort((value, np.where(known[at] == value, times[at], 0), text))
-                    text, value = text[order], value[order]
+                    seen = np.where(known[at] == value, times[at], 0)
+                    order = np.lexsort((value, seen, text))
+                    text, value, seen = text[order], value[order], seen[order]
                 rank = np.arange(len(text)) - np.searchsorted(text, text)
                 least = (percent * n + 99) // 100       # overlap with any similar set
-                text, value = (x[rank < (n - least + n // SHARED_PART + 1)[text]] for x in (text, value))
+                first = rank < (n - least + n // SHARED_PART + 1)[text]
+                text, value, seen = text[first], value[first], seen[first]
                 ids = batch["doc_id"].slice(words.first, words.n_texts).take(pa.array(text))
-                yield pa.record_batch([pa.array(value.view(np.int64)), ids, pa.array(n[text].astype(np.int32))],
-                                      names=["shingle", "doc_id", "n"])
+                yield pa.record_batch([pa.array(value.view(np.int64)), ids, pa.array(n[text].astype(np.int32)), pa.array(seen > 0)],
+                                      names=["shingle", "doc_id", "n", "often"])
     return run
 
 
@@ -187,6 +195,19 @@ def _with_partners(prefixes: DataFrame, percent: int) -> DataFrame:
     return keep_ids(prefixes, "doc_id", enough)
 
 
+def _with_range(rows: DataFrame, low: str | Column, high: str) -> DataFrame:
+    """``rows`` of shingles whose ``low`` and ``high`` differ: the least and greatest values among all rows of the shingle.
+
+    A window reads all rows of a shingle in one task. Frequent shingles may be in a large part of all documents, so theirs
+    are aggregated before the shuffle and joined back, which adaptive execution splits.
+    """
+    same = Window.partitionBy("shingle")
+    rare = rows.filter("not often").withColumns({"low": F.min(low).over(same), "high": F.max(high).over(same)})
+    common = rows.filter("often")
+    ranges = common.groupBy("shingle").agg(F.min(low).alias("low"), F.max(high).alias("high"))
+    return rare.unionByName(common.join(stored(ranges, "frequent-shingles"), "shingle"))
+
+
 def _parts(n: Column) -> Column:
     """Numbers of the blocks that ``n`` documents are dealt to."""
     return F.sequence(F.lit(0).cast("bigint"), F.ceil(n / BLOCK) - 1)
@@ -244,19 +265,16 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], often["seen"].to_numpy()[order]))
 
-    same = Window.partitionBy("shingle")
-
-    def shared_only(prefixes: DataFrame) -> DataFrame:
-        """Shingles held by several documents, with the smallest of these."""
-        return (prefixes.select("shingle", "doc_id", "n")
-                        .withColumns({"leader": F.min(F.struct("doc_id", "n")).over(same), "last": F.max("doc_id").over(same)})
-                        .filter("leader.doc_id <> last").drop("last"))
-
     copies = stored(sets.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first")), "copies")
     # One document stands for all with an equal set; where the filter lets others pass, their pairs are mapped to it.
     distinct = keep_ids(docs, "doc_id", copies.select("first"))
-    listed = distinct.mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, n int")
-    shared = stored(shared_only(_with_partners(stored(shared_only(listed).drop("leader"), "shared-prefixes"), percent)), "shared-prefixes")
+    listed = distinct.mapInArrow(_prefixes(k, percent, frequent), "shingle bigint, doc_id bigint, n int, often boolean")
+    # Most shingles are in one document only. Frequent ones are dealt to several tasks here and need no look at the others.
+    deal = Window.partitionBy("shingle", F.when(F.col("often"), F.pmod(F.xxhash64("doc_id"), F.lit(DEALT_TO))))
+    several = listed.withColumns({"low": F.min("doc_id").over(deal), "high": F.max("doc_id").over(deal)}).filter("often or low <> high").drop("low", "high")
+    partnered = stored(_with_partners(stored(several, "shared-prefixes"), percent), "shared-prefixes")
+    shared = stored(_with_range(partnered, F.struct("doc_id", "n"), "doc_id").filter("low.doc_id <> high").drop("high")
+                    .withColumnRenamed("low", "leader"), "shared-prefixes")
 
     firsts = stored(sets.filter("n > 0").join(copies, ["n", "s1", "s2"]).select("doc_id", "first").distinct(), "copies")
     equal = firsts.filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
@@ -275,10 +293,9 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     groups = stored(components(links), "components")
 
     labelled = shared.join(groups, shared.doc_id == groups.node, "left").select(
-        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    # Most shingles have all their documents in one component by now and go in the same pass.
-    mixed = labelled.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)}).filter("low <> high")
-    labelled = stored(mixed.drop("low", "high"), "split-prefixes")
+        "shingle", "doc_id", "n", "often", F.coalesce("component", "doc_id").alias("component"))
+    # Most shingles have all their documents in one component by now.
+    labelled = stored(_with_range(labelled, "component", "component").filter("low <> high").drop("low", "high", "often"), "split-prefixes")
     sizes = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"),
                                             F.count(F.lit(1)).alias("parts")).filter("parts > 1")
@@ -307,13 +324,13 @@ def similarity_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
 def one_per_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    All columns stay. Rows without an id stay, and repeated rows of a kept document are kept once.
+    All columns stay. Rows without an id stay. Of kept rows that are equal in ``doc_id`` and ``text``, one stays.
     """
     groups = stored(similarity_groups(docs, k, percent), "groups")
     kept = without_ids(docs, "doc_id", groups.filter("doc_id <> component_id").select("doc_id"))
     repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     maybe, single = split_by_ids(kept, "doc_id", repeated)
-    return single.unionByName(maybe.dropDuplicates(["doc_id"]))
+    return single.unionByName(maybe.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark, base_dir: str) -> DataFrame:

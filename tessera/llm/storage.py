@@ -21,6 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer form of it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def split_by_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``df`` in two parts: rows whose id may be in ``wanted`` (one bigint column), and rows whose id is not.
 
@@ -29,15 +37,15 @@ def split_by_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> tuple[DataFra
     join must follow there. Rows without an id are in the second part.
     """
     def word(name: str) -> Column:
-        return F.floor(F.pmod(F.col(name), F.lit(FILTER_WORDS * 64)) / 64).cast("int")
+        return F.floor(F.pmod(F.col(f"`{name}`"), F.lit(FILTER_WORDS * 64)) / 64).cast("int")
 
-    name = wanted.columns[0]
-    bits = (wanted.select(word(name).alias("_word"), F.pmod(F.col(name), F.lit(64)).cast("int").alias("_bit"))
-                  .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    name, at, bits = wanted.columns[0], unused(df, "_word"), unused(df, "_bits")
+    folded = (wanted.select(word(name).alias(at), F.pmod(F.col(f"`{name}`"), F.lit(64)).cast("int").alias("bit"))
+                    .groupBy(at).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(bits)))
     # At most FILTER_WORDS rows of 12 bytes.
-    marked = df.withColumn("_word", word(id_col)).join(F.broadcast(bits), "_word", "left")
-    may = F.coalesce(F.expr(f"getbit(_bits, cast(pmod(`{id_col}`, 64L) as int)) = 1"), F.lit(False))
-    return marked.filter(may).drop("_word", "_bits"), marked.filter(~may).drop("_word", "_bits")
+    marked = df.withColumn(at, word(id_col)).join(F.broadcast(folded), at, "left")
+    may = F.coalesce(F.expr(f"getbit({bits}, cast(pmod(`{id_col}`, 64L) as int)) = 1"), F.lit(False))
+    return marked.filter(may).drop(at, bits), marked.filter(~may).drop(at, bits)
 
 
 def keep_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> DataFrame:
@@ -47,6 +55,8 @@ def keep_ids(df: DataFrame, id_col: str, wanted: DataFrame) -> DataFrame:
 
 def without_ids(df: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
     """``df`` without the rows whose id is in ``unwanted`` (one bigint column). Rows without an id stay."""
-    unwanted = stored(unwanted.toDF("_gone").filter("_gone is not null").distinct(), "unwanted-ids")
+    gone = unused(df, "_gone")
+    unwanted = unwanted.toDF(gone)
+    unwanted = stored(unwanted.filter(F.col(gone).isNotNull()).distinct(), "unwanted-ids")
     maybe, rest = split_by_ids(df, id_col, unwanted)
-    return rest.unionByName(maybe.join(unwanted, F.col(id_col) == F.col("_gone"), "left_anti"))
+    return rest.unionByName(maybe.join(unwanted, F.col(id_col) == F.col(gone), "left_anti"))

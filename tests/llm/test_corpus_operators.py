@@ -219,6 +219,22 @@ def test_licence_notices(spark):
     assert got == {(0, 1, "MIT"), (3, 0, "CC-BY-NC")}
 
 
+def test_licence_families_with_similar_notices(spark):
+    lesser = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+              "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.")
+    cases = [(lesser, "LGPL"), (lesser.replace("Lesser", "Affero").replace("library", "program"), "AGPL"),
+             (lesser.replace("Lesser ", "").replace("library", "program"), "GPL"), ("MIT License", "MIT"),
+             ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided", "ISC"),
+             ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0", "EPL"),
+             *((f"// SPDX-License-Identifier: {name}", family) for name, family in [
+                 ("MIT", "MIT"), ("Apache-2.0", "Apache"), ("GPL-3.0-or-later", "GPL"), ("LGPL-2.1-only", "LGPL"), ("AGPL-3.0", "AGPL"),
+                 ("BSD-3-Clause", "BSD"), ("ISC", "ISC"), ("CC0-1.0", "CC0"), ("CC-BY-SA-4.0", "CC-BY-SA"), ("CC-BY-4.0", "CC-BY"),
+                 ("EPL-2.0", "EPL"), ("MPL-2.0", "MPL")]),
+             ("The MIT license office is closed today", None), ("// SPDX-License-Identifier: Proprietary", None)]
+    got = {r.doc_id: r.family for r in licence_notices.licence_notices(documents(spark, [text for text, _ in cases])).collect()}
+    assert [(text, got.get(i)) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_wrapped_licence_notices(spark):
     bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
            "following conditions\n# are met:")
