@@ -14,7 +14,7 @@ from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.multi_pattern_search import find_passages
 from tessera.llm.prefix_tree_join import one_per_group
 from tessera.llm.source_mix import mix_sources
-from tessera.llm.storage import stored, without_ids
+from tessera.llm.storage import stored, unused, without_ids
 from tessera.llm.toxic_spans import score_documents, train
 from tessera.session import read_table
 
@@ -27,10 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without later copies of line runs of 50 words or more; those left without any text go."""
-    clean = remove_repeated_lines(docs)
-    left = clean.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    removed = unused(docs, "removed_lines")
+    clean = remove_repeated_lines(docs, count_as=removed)
+    left = clean.filter((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text")))
+        left = left.withColumn("n_chars", F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text")))
     return left.select(*docs.columns)
 
 
