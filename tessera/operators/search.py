@@ -3,7 +3,8 @@
 Index tables (all keyed by ``field``):
 
 - ``postings``  (field, term, doc id, tf, positions, field_length), written partitioned by field
-  and sorted by term, so a query's ``term IN (...)`` filter skips row groups.
+  and sorted by term within each file, so a query's ``term IN (...)`` filter skips most pages.
+  A file holds the postings of some of the documents.
 - ``docs``      (field, doc id, field_length) for every document whose field is not null.
 - ``fields``    (field, n_docs, total_length, avgdl) and ``terms`` (field, term, df).
 
@@ -47,30 +48,44 @@ class SearchIndex:
 
 def build_index(df: DataFrame, id_col: str, text_fields: Sequence[str]) -> SearchIndex:
     """Postings and statistics for the text fields of ``df`` (one row per document id)."""
-    per_field = None
-    for f in text_fields:
-        part = df.filter(F.col(f).isNotNull()).select(F.lit(f).alias("field"), F.col(id_col), tokens(f).alias("_toks"))
-        per_field = part if per_field is None else per_field.unionByName(part)
-    per_field = per_field.withColumn("field_length", F.size("_toks").cast("int"))
-    docs = per_field.select("field", id_col, "field_length")
-    exploded = per_field.select("field", id_col, "field_length", F.posexplode("_toks").alias("_pos", "term"))
+    def per_field(rows: DataFrame) -> DataFrame:
+        texts = F.array(*[F.struct(F.lit(f).alias("field"), tokens(f).alias("_toks")) for f in text_fields])
+        each = rows.select(id_col, F.explode(texts).alias("_t")).select("_t.field", id_col, "_t._toks").filter("_toks is not null")
+        return each.withColumn("field_length", F.size("_toks").cast("int"))
+
+    docs = per_field(df).select("field", id_col, "field_length")
+    # Dealt by document while they are short texts, the words need no further shuffle to be grouped. They take many times
+    # the room of the texts, so the number of tasks is given, else Spark would choose it by the size of the texts.
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    exploded = per_field(df.select(id_col, *text_fields).repartition(tasks, id_col)).select(
+        "field", id_col, "field_length", F.posexplode("_toks").alias("_pos", "term"))
     postings = exploded.groupBy("field", "term", id_col).agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.sort_array(F.collect_list(F.col("_pos").cast("int"))).alias("positions"),
         F.first("field_length").alias("field_length"))
-    fields = docs.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("field_length").alias("total_length"),
-                                       F.avg("field_length").alias("avgdl"))
-    terms = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    return SearchIndex(postings, docs, fields, terms, id_col)
+    return SearchIndex(postings, docs, _field_statistics(docs), _term_statistics(postings), id_col)
+
+
+def _field_statistics(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("field_length").alias("total_length"),
+                                     F.avg("field_length").alias("avgdl"))
+
+
+def _term_statistics(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def _store_segment(index: SearchIndex, path: str, segment: int) -> None:
-    order = ["field", "term", index.id_col]
-    (index.postings.repartitionByRange(*order).sortWithinPartitions(*order)
-          .write.mode("overwrite").partitionBy("field").parquet(f"{path}/postings/segment={segment}"))
-    index.docs.write.mode("overwrite").partitionBy("field").parquet(f"{path}/docs/segment={segment}")
-    index.terms.write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms/segment={segment}")
-    index.fields.write.mode("overwrite").parquet(f"{path}/fields/segment={segment}")
+    spark, order = index.postings.sparkSession, ["field", "term", index.id_col]
+    postings, docs = f"{path}/postings/segment={segment}", f"{path}/docs/segment={segment}"
+    (index.postings.sortWithinPartitions(*order)
+          .write.mode("overwrite").option("compression", "zstd").partitionBy("field").parquet(postings))
+    index.docs.write.mode("overwrite").partitionBy("field").parquet(docs)
+    # Statistics come from what is stored, so that the texts are not taken apart again for them.
+    stored_postings = spark.read.schema(index.postings.schema).parquet(postings)
+    (_term_statistics(stored_postings).write.mode("overwrite").partitionBy("field").parquet(f"{path}/terms/segment={segment}"))
+    _field_statistics(spark.read.schema(index.docs.schema).parquet(docs)).write.mode("overwrite").parquet(f"{path}/fields/segment={segment}")
 
 
 def store_index(index: SearchIndex, path: str) -> SearchIndex:

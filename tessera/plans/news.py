@@ -44,7 +44,8 @@ def news_index(spark: SparkSession, base_dir: str) -> SearchIndex:
     stored = try_open_index(spark, path, ID)
     if stored is not None:
         return stored
-    return store_index(build_index(read_articles(spark, base_dir), ID, TEXT_FIELDS), path)
+    articles = drop_copies(spark.read.parquet(f"{base_dir}/news_articles.parquet").select(ID, *TEXT_FIELDS))
+    return store_index(build_index(articles, ID, TEXT_FIELDS), path)
 
 
 def news_postings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,3 +26,13 @@ def test_scores_of_an_extended_index(spark, scratch):
     files = len(glob.glob(f"{path}/**/*.parquet", recursive=True))
     extend_index(docs, path, "id", FIELDS)
     assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files
+
+
+def test_words_are_grouped_without_a_shuffle_of_their_own(spark):
+    """Only the texts are dealt out, by document; their words take many times the room."""
+    docs = spark.createDataFrame([(1, "b a b", None), (2, "", "c")], "id bigint, title string, body string")
+    postings = build_index(docs, "id", ["title", "body"]).postings
+    assert sorted((r.field, r.term, r.id, r.tf, r.positions) for r in postings.collect()) == [
+        ("body", "c", 2, 1, [0]), ("title", "a", 1, 1, [1]), ("title", "b", 1, 2, [0, 2])]
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" in plan and "hashpartitioning(field" not in plan
