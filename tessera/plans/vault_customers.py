@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import vault_hash
@@ -22,27 +23,43 @@ def load_customer_vault(spark: SparkSession, base_dir: str, database: str) -> No
     The nation satellite holds the nation's name; deliveries without a known nation add nothing to it.
     """
     create_database(spark, database)
-    loads = read_table(spark, base_dir, "customer_loads").distinct().withColumn("customer_pk", vault_hash("customer_key"))
+    loads = read_table(spark, base_dir, "customer_loads")
     nations = read_table(spark, base_dir, "nation").select(F.col("n_nationkey").alias("nation_key"), F.col("n_name").alias("nation"))
-    hub = loads.groupBy("customer_pk", "customer_key").agg(F.min("load_date").alias("load_date"))
-    append_table(hub, f"{database}.hub_customer")
-    append_table(changed_rows(loads, "customer_pk", "load_date", DETAILS), f"{database}.sat_customer_details")
-    append_table(changed_rows(loads.join(nations, "nation_key"), "customer_pk", "load_date", ["nation"]), f"{database}.sat_customer_nation")
+    tables = {"hub_customer": loads.groupBy("customer_key").agg(F.min("load_date").alias("load_date")),
+              "sat_customer_details": changed_rows(loads, "customer_key", "load_date", DETAILS),
+              "sat_customer_nation": changed_rows(loads.join(nations, "nation_key"), "customer_key", "load_date", ["nation"])}
+    for name, rows in tables.items():
+        # Dealt out by the business key, which takes a quarter of the room of its hash.
+        keyed = rows.select(vault_hash("customer_key").alias("customer_pk"), *rows.columns)
+        append_table(keyed if name == "hub_customer" else keyed.drop("customer_key"), f"{database}.{name}")
+
+
+def customer_states(spark: SparkSession, database: str, first: str, last: str, details: Sequence[str] = (),
+                    nation: Sequence[str] = ()) -> DataFrame:
+    """Every customer in the hub at each month's end from ``first`` to ``last``, with the satellite rows in force then.
+
+    Of these rows it has ``details_load_date``, ``nation_load_date`` and the columns asked for, null where no row is in force.
+    What is in force is found per change of a customer; only the result is spread over the months.
+    """
+    changes = spark.table(f"{database}.hub_customer").select("customer_pk", "load_date", "customer_key")
+    for name, payload in (("details", details), ("nation", nation)):
+        rows = spark.table(f"{database}.sat_customer_{name}")
+        changes = changes.unionByName(rows.select("customer_pk", "load_date", F.struct("load_date", *payload).alias(name)), allowMissingColumns=True)
+    by_time = Window.partitionBy("customer_pk").orderBy("load_date")
+    day = F.struct("load_date")
+    # Changes of one day have the same state; the last of them stands for all.
+    more_that_day = F.coalesce(F.lead(day).over(by_time).eqNullSafe(day), F.lit(False))
+    states = changes.select("customer_pk", "load_date", more_that_day.alias("_more"),
+                            *[F.last(c, ignorenulls=True).over(by_time).alias(c) for c in ("customer_key", "details", "nation")])
+    known = states.filter(~F.col("_more") & F.col("customer_key").isNotNull()).select(
+        "customer_pk", "load_date", "customer_key", F.col("details.load_date").alias("details_load_date"),
+        F.col("nation.load_date").alias("nation_load_date"), *[f"details.{c}" for c in details], *[f"nation.{c}" for c in nation])
+    return in_force_at_month_ends(known, "customer_pk", "load_date", first, last)
 
 
 def point_in_time(spark: SparkSession, database: str, first: str, last: str) -> DataFrame:
     """``(as_of_date, customer_pk, customer_key, details_load_date, nation_load_date)`` per month end and known customer."""
-    hub = spark.table(f"{database}.hub_customer")
-    parts = None
-    for column, table in ((None, "hub_customer"), ("details_load_date", "sat_customer_details"), ("nation_load_date", "sat_customer_nation")):
-        rows = in_force_at_month_ends(spark.table(f"{database}.{table}"), "customer_pk", "load_date", first, last)
-        rows = rows.select("as_of_date", "customer_pk", *[(F.col("load_date") if c == column else F.lit(None).cast("date")).alias(c)
-                                                          for c in ("details_load_date", "nation_load_date")])
-        parts = rows if parts is None else parts.union(rows)
-    # Every satellite row belongs to a hub row of the same or an earlier load, so one grouping brings all three together.
-    grid = parts.groupBy("customer_pk", "as_of_date").agg(F.max("details_load_date").alias("details_load_date"),
-                                                          F.max("nation_load_date").alias("nation_load_date"))
-    return grid.join(hub.select("customer_pk", "customer_key"), "customer_pk").select(
+    return customer_states(spark, database, first, last).select(
         "as_of_date", "customer_pk", "customer_key", "details_load_date", "nation_load_date")
 
 
