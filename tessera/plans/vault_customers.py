@@ -63,6 +63,13 @@ def point_in_time(spark: SparkSession, database: str, first: str, last: str) ->
         "as_of_date", "customer_pk", "customer_key", "details_load_date", "nation_load_date")
 
 
+def monthly_mart(spark: SparkSession, database: str, first: str, last: str) -> DataFrame:
+    """``(as_of_date, nation, segment, customers, balance)`` of the customers known at each month's end."""
+    states = customer_states(spark, database, first, last, details=["balance", "segment"], nation=["nation"])
+    return states.groupBy("as_of_date", "nation", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("balance").cast("decimal(22,2)").alias("balance"))
+
+
 def vault_business_vault_pit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which satellite rows of each customer were in force at the end of every month of 2024 and 2025, as a stored table."""
     database = f"vault_{uuid.uuid4().hex[:12]}"
@@ -78,12 +85,7 @@ def vault_customer_monthly_mart(spark: SparkSession, base_dir: str) -> DataFrame
     """
     database = f"vault_{uuid.uuid4().hex[:12]}"
     load_customer_vault(spark, base_dir, database)
-    customers, details, nations = (in_force_at_month_ends(spark.table(f"{database}.{table}"), "customer_pk", "load_date", *MONTHS).drop("load_date")
-                                   for table in ("hub_customer", "sat_customer_details", "sat_customer_nation"))
-    keys = ["customer_pk", "as_of_date"]
-    states = customers.join(details, keys, "left").join(nations, keys, "left")
-    return states.groupBy("as_of_date", "nation", "segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("balance").cast("decimal(22,2)").alias("balance"))
+    return monthly_mart(spark, database, *MONTHS)
 
 
 _VAULT_CTE = """

@@ -37,3 +37,10 @@ def test_states_are_spread_over_the_months_last(spark, database):
         (jan, 1, first, None), (feb, 1, first, None), (feb, 2, second, second), (mar, 1, mar, mar), (mar, 2, second, second)]
     above = _plan(pit).split("Generate")[0]
     assert not any(step in above for step in ("Join", "Aggregate", "Window", "Sort"))
+
+
+def test_the_mart_counts_months_without_joining_them(spark, database):
+    mart = vault.monthly_mart(spark, database, "2024-02-29", "2024-03-31")
+    got = {(r.as_of_date.month, r.nation, r.segment): (r.customers, r.balance and int(r.balance)) for r in mart.collect()}
+    assert got == {(2, None, "X"): (1, 5), (2, "N", "X"): (1, None), (3, "N", None): (1, 7), (3, "N", "X"): (1, None)}
+    assert "Join" not in _plan(mart)
