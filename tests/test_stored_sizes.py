@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import vault_hash
 from tessera.operators.vault import load_hub
+from tessera.plans.shop import incremental_result
 
 
 def test_hash_keys_are_stored_in_half_their_length_and_read_back(spark, scratch):
@@ -22,3 +23,17 @@ def test_hash_keys_are_stored_in_half_their_length_and_read_back(spark, scratch)
     assert spark.read.parquet(f"{scratch}/hub").select("pk").exceptAll(keys.select("pk")).isEmpty()
     assert spark.read.parquet(f"{scratch}/hub").count() == n + len(other)
     assert sum(map(os.path.getsize, glob.glob(f"{scratch}/hub/*.parquet"))) < 24 * n
+
+
+def test_lines_are_not_shuffled_to_learn_their_load(spark):
+    """Loads are few; lines carry three hashes each. Also holds where no table is taken to be small."""
+    lines = spark.createDataFrame([(1, 5), (2, 4), (2, 6), (3, 6), (3, 7)], "run int, created_at int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = incremental_result(lines)
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, stored.collect())) == [(1, 5), (2, 6), (3, 7)]
