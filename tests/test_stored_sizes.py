@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import vault_hash
 from tessera.operators.vault import load_hub
 from tessera.plans.shop import incremental_result
+from tessera.sources.lake import write_partitioned
 
 
 def test_hash_keys_are_stored_in_half_their_length_and_read_back(spark, scratch):
@@ -37,3 +38,12 @@ def test_lines_are_not_shuffled_to_learn_their_load(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(map(tuple, stored.collect())) == [(1, 5), (2, 6), (3, 7)]
+
+
+def test_only_large_partitions_are_divided_among_files(spark, scratch):
+    """However far apart the ids lie, a partition of few rows is one file."""
+    rows = spark.range(40).select((F.col("id") * 10**12).alias("id"), F.when(F.col("id") < 30, "large").when(F.col("id") < 35, "small").alias("kind"))
+    write_partitioned(rows, f"{scratch}/table", {"part": F.col("kind")}, rows_per_writer=10)
+    files = {part: len(glob.glob(f"{scratch}/table/part={part}/*.parquet")) for part in ("large", "small", "__HIVE_DEFAULT_PARTITION__")}
+    assert files["small"] == files["__HIVE_DEFAULT_PARTITION__"] == 1 and 1 < files["large"] <= 3
+    assert sorted(spark.read.parquet(f"{scratch}/table").select("id").collect()) == sorted(rows.select("id").collect())
