@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import vault_hash
 from tessera.operators.vault import load_hub
-from tessera.plans.shop import incremental_result
+from tessera.plans.lake import orders_partition_file_stats
+from tessera.plans.shop import ORDERS_SCHEMA, incremental_result
 from tessera.sources.lake import write_partitioned
 
 
@@ -47,3 +49,11 @@ def test_only_large_partitions_are_divided_among_files(spark, scratch):
     files = {part: len(glob.glob(f"{scratch}/table/part={part}/*.parquet")) for part in ("large", "small", "__HIVE_DEFAULT_PARTITION__")}
     assert files["small"] == files["__HIVE_DEFAULT_PARTITION__"] == 1 and 1 < files["large"] <= 3
     assert sorted(spark.read.parquet(f"{scratch}/table").select("id").collect()) == sorted(rows.select("id").collect())
+
+
+def test_orders_with_ids_far_apart_are_stored_in_one_file_a_partition(spark, scratch):
+    at = dt.datetime(2025, 3, 1, 12)
+    orders = [(i * 10**9, 1, "[]", at) for i in range(20)]
+    spark.createDataFrame(orders, ORDERS_SCHEMA).write.parquet(f"{scratch}/shop_orders.parquet")
+    stats = orders_partition_file_stats(spark, scratch).collect()
+    assert [(r.order_day, r.files, r.rows) for r in stats] == [(at.date(), 1, 20)]
