@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import vault_hash
 from tessera.operators.vault import load_hub
 from tessera.plans.lake import orders_partition_file_stats
-from tessera.plans.shop import ORDERS_SCHEMA, incremental_result
+from tessera.plans.shop import ORDERS_SCHEMA, PRODUCTS_SCHEMA, USERS_SCHEMA, incremental_result, shop_daily_category_sales
 from tessera.sources.lake import write_partitioned
 
 
@@ -57,3 +57,18 @@ def test_orders_with_ids_far_apart_are_stored_in_one_file_a_partition(spark, scr
     spark.createDataFrame(orders, ORDERS_SCHEMA).write.parquet(f"{scratch}/shop_orders.parquet")
     stats = orders_partition_file_stats(spark, scratch).collect()
     assert [(r.order_day, r.files, r.rows) for r in stats] == [(at.date(), 1, 20)]
+
+
+def test_category_sales_group_lines_in_tasks_dealt_out_by_order(spark, scratch):
+    """Lines are not grouped in the tasks that take the baskets apart; an order counts once in a category."""
+    at = dt.datetime(2025, 3, 1, 12)
+    start = dt.datetime(2024, 1, 1)
+    basket = '[{"product_id": 1, "quantity": 2}, {"product_id": 2, "quantity": 1}, {"product_id": 3, "quantity": 5}]'    # made up
+    spark.createDataFrame([(i, 1, basket, at) for i in range(10)], ORDERS_SCHEMA).write.parquet(f"{scratch}/shop_orders.parquet")
+    products = [(i, f"p{i}", None, 1.5, "toys" if i < 3 else "books", "", start) for i in (1, 2, 3)]
+    spark.createDataFrame(products, PRODUCTS_SCHEMA).write.parquet(f"{scratch}/shop_products.parquet")
+    spark.createDataFrame([(1, "a", "b", None, None, None, None, start)], USERS_SCHEMA).write.parquet(f"{scratch}/shop_users.parquet")
+    sales = shop_daily_category_sales(spark, scratch)
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan.split("Generate")[0]
+    assert sorted((r.category, r.orders, r.quantity, float(r.revenue)) for r in sales.collect()) == [("books", 10, 50, 75.0), ("toys", 10, 30, 45.0)]
